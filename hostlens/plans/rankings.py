@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hostlens.operators import ranking
 from hostlens.plans import common
@@ -101,7 +100,8 @@ FROM country_totals t
 JOIN (SELECT country, sum(requests) AS top FROM ranked_hosts WHERE host_rank <= {K} GROUP BY country) s
 USING (country)
 """
-_BREAKDOWN = f"""
+# The share breakdown (top hosts plus remainder slice) as a further CTE.
+SHARE_BREAKDOWN_CTE = f"""
 , breakdown AS (
   SELECT r.country, r.host_rank, r.host, r.requests, r.requests / t.total * 100 AS pct
   FROM ranked_hosts r JOIN country_totals t USING (country) WHERE r.host_rank <= {K}
@@ -114,12 +114,12 @@ _BREAKDOWN = f"""
   JOIN country_suffixes c USING (country)
 )
 """
-SHARE_BREAKDOWN_SQL = P + _BREAKDOWN + "SELECT country, host_rank, host, requests, pct FROM breakdown"
-SHARE_LABELS_SQL = P + _BREAKDOWN + """
+SHARE_BREAKDOWN_SQL = P + SHARE_BREAKDOWN_CTE + "SELECT country, host_rank, host, requests, pct FROM breakdown"
+SHARE_LABELS_SQL = P + SHARE_BREAKDOWN_CTE + """
 SELECT country, host_rank, host, requests, pct, host || ' - ' || printf('%.2f', pct) || ' %' AS label
 FROM breakdown
 """
-SHARE_ORDER_SQL = P + _BREAKDOWN + """
+SHARE_ORDER_SQL = P + SHARE_BREAKDOWN_CTE + """
 SELECT country, host_rank, host, requests, pct,
        CAST(row_number() OVER (PARTITION BY country ORDER BY requests DESC, host_rank) AS INTEGER) AS position
 FROM breakdown
