@@ -87,6 +87,18 @@ def activity_grids_top_hosts(
     )
 
 
+def cell_grid(cells: DataFrame, hosts: DataFrame, days: DataFrame) -> DataFrame:
+    """Zero-filled hour-by-day grids of the given ``(country, host, ...)``
+    rows from counted activity cells ``(country, host, day, hour,
+    requests)``; extra columns of ``hosts`` (such as a rank) are kept."""
+    key = ["country", "host", "day_of_month", "hour_of_day"]
+    mine = cells.join(hosts.select("country", "host"), ["country", "host"], "left_semi").where(
+        F.col("day_of_month").isNotNull() & F.col("hour_of_day").isNotNull()
+    )
+    counted = mine.groupBy(*key).agg(F.sum("requests").alias("requests"))
+    return fill_grid(with_grid_axes(hosts, days), counted, key)
+
+
 def activity_matrix(grid: DataFrame, days: DataFrame) -> DataFrame:
     """The grid laid out as a heat map: one row per hour, hour 23 first
     (``row_index`` 0), with the counts of every day in ascending order.

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostlens.sources.deliveries import latest_per_line
+
 # English month abbreviations, January to December.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -100,6 +102,17 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def malformed_deliveries(access_log: DataFrame) -> DataFrame:
+    """:func:`malformed_lines` of the log, judged before the latest-delivery
+    shuffle: each delivered row carries its reason and, only when it has
+    one, its text, so well-formed lines cross the shuffle as two NULLs."""
+    judged = access_log.select(
+        "file_id", "line_no", "received_at", line_problem(F.col("value")).alias("reason"), "value"
+    ).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    latest = latest_per_line(judged)
+    return latest.where(F.col("reason").isNotNull()).select("file_id", "line_no", "value", "reason")
+
+
 def delivery_audit(access_log: DataFrame, log_files: DataFrame) -> DataFrame:
     """Per log file: deliveries, rows, exact repeats, distinct lines and
     lines whose text changed between deliveries.

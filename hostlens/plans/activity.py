@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.operators import activity, ranking
-from hostlens.plans import common
+from hostlens.plans import common, report
 
 
 def day_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,26 +27,30 @@ def activity_counts(spark: SparkSession, folder: str) -> DataFrame:
     return activity.activity_counts(top_host_requests(spark, folder))
 
 
+def _cell_reports(spark: SparkSession, folder: str, k: int = ranking.DEFAULT_K) -> dict[str, DataFrame]:
+    """All reports from one aggregate of activity cells: the log is read,
+    deduplicated and counted once, and the day range, busiest hosts and
+    grid all come from those cells."""
+    t = common.tables(spark, folder)
+    return report.report_tables(report.activity_cells(t.access_log, t.country_suffixes), t.country_suffixes, k)
+
+
 def activity_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Question D: the busiest host's zero-filled hour-by-day grid."""
-    t = common.tables(spark, folder)
-    days = activity.day_range(common.requests(t))
-    return activity.activity_grid(common.tagged(t), common.host_counts(t), days)
+    return _cell_reports(spark, folder)["activity_grid"]
 
 
 def activity_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The grid as a heat map: one row per hour, latest hour first."""
-    t = common.tables(spark, folder)
-    days = activity.day_range(common.requests(t))
-    grid = activity.activity_grid(common.tagged(t), common.host_counts(t), days)
-    return activity.activity_matrix(grid, days)
+    reports = _cell_reports(spark, folder)
+    return activity.activity_matrix(reports["activity_grid"], reports["_days"])
 
 
 def activity_grids_top_hosts(spark: SparkSession, folder: str, k: int = ranking.DEFAULT_K) -> DataFrame:
     """Hour-by-day grids for each of every country's k busiest hosts."""
-    t = common.tables(spark, folder)
-    days = activity.day_range(common.requests(t))
-    return activity.activity_grids_top_hosts(common.tagged(t), common.host_counts(t), days, k)
+    reports = _cell_reports(spark, folder, k)
+    grids = activity.cell_grid(reports["_cells"], reports["_top"].select("country", "host_rank", "host"), reports["_days"])
+    return grids.select("country", "host_rank", "host", "day_of_month", "hour_of_day", "requests")
 
 
 P = common.PARSED_CTE

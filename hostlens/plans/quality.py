@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.operators import validation
 from hostlens.plans import common
-from hostlens.sources import deliveries
 
 
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines that are not strict Common Log Format, with the reason."""
-    t = common.tables(spark, folder)
-    return validation.malformed_lines(deliveries.current_log_lines(t.access_log))
+    return validation.malformed_deliveries(common.tables(spark, folder).access_log)
 
 
 def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:

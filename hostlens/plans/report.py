@@ -70,18 +70,15 @@ def report_tables(cells: DataFrame, countries: DataFrame, k: int = ranking.DEFAU
     days = cells.agg(F.min("day_of_month").alias("min_day"), F.max("day_of_month").alias("max_day"))
     busiest = ranking.top_host(host_counts)
     key = ["country", "host", "day_of_month", "hour_of_day"]
-    busiest_cells = in_country.join(busiest.select("country", "host"), ["country", "host"], "left_semi").where(
-        F.col("day_of_month").isNotNull() & F.col("hour_of_day").isNotNull()
-    )
-    grid = activity.fill_grid(
-        activity.with_grid_axes(busiest.select("country", "host"), days), busiest_cells, key
-    ).select(*key, "requests")
+    grid = activity.cell_grid(in_country, busiest.select("country", "host"), days).select(*key, "requests")
     return {
         "requests_by_country": by_country,
         "hosts_by_country": hosts,
         "share_breakdown": shares,
         "activity_grid": grid,
         "_busiest": busiest,
+        "_top": top,
+        "_cells": in_country,
         "_breakdown": breakdown,
         "_days": days,
     }
