@@ -23,19 +23,28 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Replace the raw line ``value`` with the seven parsed fields.
 
     Keeps every other column and every row: parsing never drops, adds or
-    fails on a line. One ``select``, so Catalyst keeps only the fields a
-    query reads.
+    fails on a line. Catalyst keeps only the fields a query reads. The time
+    text is cut out in its own projection, so day and hour read the short
+    extracted text instead of cutting it out of the line again.
     """
     raw = F.col(value)
-    ts_text = fields.extract_timestamp(raw)
     keep = [c for c in lines.columns if c != value]
-    return lines.select(
+    cut = lines.select(
         *keep,
         fields.extract_host(raw).alias("host"),
-        ts_text.alias("ts_text"),
+        fields.extract_timestamp(raw).alias("ts_text"),
         fields.extract_request(raw).alias("request"),
         fields.extract_status(raw).alias("status"),
         fields.extract_bytes(raw).alias("bytes"),
+    )
+    ts_text = F.col("ts_text")
+    return cut.select(
+        *keep,
+        "host",
+        "ts_text",
+        "request",
+        "status",
+        "bytes",
         fields.day_of_month(ts_text).alias("day_of_month"),
         fields.hour_of_day(ts_text).alias("hour_of_day"),
     )

@@ -46,18 +46,20 @@ def days_in_month(year: Column, month: Column) -> Column:
 
 
 def parse_clock(text: Column) -> dict[str, Column]:
-    """Fields of a ``dd/Mon/yyyy:HH:mm:ss`` text, NULL if it has another
-    shape, plus ``valid``: whether it is a real date and time of day."""
-    pattern = "^" + TIME_PATTERN + r"\z"
-    matched = text.rlike(pattern)
-
-    def part(i: int) -> Column:
-        return F.when(matched, F.regexp_extract(text, pattern, i))
-
-    year = part(3).cast("int")
-    month = _month_number(part(2))
-    day = part(1).cast("int")
-    hour, minute, second = part(4).cast("int"), part(5).cast("int"), part(6).cast("int")
+    """Fields of a ``dd/Mon/yyyy:HH:mm:ss`` text plus ``valid``: whether it
+    has that shape and is a real date and time of day.
+
+    The shape is fixed-width, so the fields are sliced by position; they are
+    only meaningful where ``valid`` is true.
+    """
+    matched = text.rlike("^" + TIME_PATTERN + r"\z")
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
+
+    year, day = part(8, 4), part(1, 2)
+    month = _month_number(F.substring(text, 4, 3))
+    hour, minute, second = part(13, 2), part(16, 2), part(19, 2)
     valid = (
         matched
         & (day >= 1)
@@ -77,38 +79,41 @@ def parse_clock(text: Column) -> dict[str, Column]:
     }
 
 
-def line_problem(value: Column) -> Column:
-    """Why a line is not strict Common Log Format, or NULL if it is.
+def with_line_problem(df: DataFrame, value: str = "value", name: str = "reason") -> DataFrame:
+    """Add ``name``: why the line in ``value`` is not strict Common Log
+    Format, or NULL if it is.
 
     ``null``, ``empty``, ``bad_time`` (right shape, impossible time) or
-    ``malformed``.
+    ``malformed``. The line is matched once, in its own projection: the
+    pattern's time group is never empty, so an empty extract means the shape
+    did not match, and every later test reads the short extracted text.
     """
-    shaped = value.rlike(STRICT_LINE_PATTERN)
-    clock = parse_clock(F.regexp_extract(value, STRICT_LINE_PATTERN, 1))
-    return (
-        F.when(value.isNull(), "null")
-        .when(value == F.lit(""), "empty")
-        .when(~shaped, "malformed")
+    timed = df.withColumn("_time", F.regexp_extract(F.col(value), STRICT_LINE_PATTERN, 1))
+    line, time_text = F.col(value), F.col("_time")
+    clock = parse_clock(time_text)
+    reason = (
+        F.when(line.isNull(), "null")
+        .when(line == F.lit(""), "empty")
+        .when(time_text == F.lit(""), "malformed")
         .when(~clock["valid"], "bad_time")
     )
+    return timed.withColumn(name, reason).drop("_time")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines of the log that are not strict Common Log Format, with the
     reason; well-formed lines never appear."""
-    return (
-        lines.select("file_id", "line_no", "value", line_problem(F.col("value")).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    judged = with_line_problem(lines.select("file_id", "line_no", "value"))
+    return judged.where(F.col("reason").isNotNull())
 
 
 def malformed_deliveries(access_log: DataFrame) -> DataFrame:
     """:func:`malformed_lines` of the log, judged before the latest-delivery
     shuffle: each delivered row carries its reason and, only when it has
     one, its text, so well-formed lines cross the shuffle as two NULLs."""
-    judged = access_log.select(
-        "file_id", "line_no", "received_at", line_problem(F.col("value")).alias("reason"), "value"
-    ).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    judged = with_line_problem(access_log.select("file_id", "line_no", "received_at", "value")).withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value"))
+    )
     latest = latest_per_line(judged)
     return latest.where(F.col("reason").isNotNull()).select("file_id", "line_no", "value", "reason")
 
@@ -238,7 +243,4 @@ def out_of_period_lines(requests: DataFrame, log_files: DataFrame) -> DataFrame:
     )
 
 
-def is_strict_line(value: Column) -> Column:
-    """Whether a line is strict Common Log Format with a real time."""
-    return line_problem(value).isNull()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.operators import activity, ranking
 from hostlens.plans import common, report
+from hostlens.sources import storage
 
 
 def day_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,9 +31,15 @@ def activity_counts(spark: SparkSession, folder: str) -> DataFrame:
 def _cell_reports(spark: SparkSession, folder: str, k: int = ranking.DEFAULT_K) -> dict[str, DataFrame]:
     """All reports from one aggregate of activity cells: the log is read,
     deduplicated and counted once, and the day range, busiest hosts and
-    grid all come from those cells."""
+    grid all come from those cells.
+
+    The cells (at most one row per host and active hour) are materialised
+    in the shared checkpoint folder first; otherwise Catalyst would optimise
+    each use of them on its own and scan the log once per use.
+    """
     t = common.tables(spark, folder)
-    return report.report_tables(report.activity_cells(t.access_log, t.country_suffixes), t.country_suffixes, k)
+    cells = storage.materialize(report.activity_cells(t.access_log, t.country_suffixes))
+    return report.report_tables(cells, t.country_suffixes, k)
 
 
 def activity_grid(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from hostlens.operators import parse as parse_ops
 from hostlens.plans import common
-from hostlens.operators.validation import line_problem
+from hostlens.operators.validation import with_line_problem
 from hostlens.sources import storage
 from hostlens.sources.deliveries import latest_per_line
 from hostlens.sources.tables import (
@@ -56,13 +56,9 @@ QUARANTINE_COLUMNS = ("file_id", "line_no", "value", "reason")
 def staged_lines(access_log: DataFrame, log_files: DataFrame) -> DataFrame:
     """Latest delivery of each line: parsed fields, file metadata, and the
     quarantine reason with the raw text of lines that have one."""
-    rows = access_log.select(
-        "file_id",
-        "line_no",
-        "received_at",
-        "value",
-        line_problem(F.col("value")).alias("reason"),
-    ).withColumn("bad_value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    rows = with_line_problem(access_log.select("file_id", "line_no", "received_at", "value")).withColumn(
+        "bad_value", F.when(F.col("reason").isNotNull(), F.col("value"))
+    )
     latest = latest_per_line(parse_ops.parse_lines(rows))
     files = log_files.select("file_id", "server", "file_name")
     return latest.join(files, "file_id", "left")
