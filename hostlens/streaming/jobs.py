@@ -23,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hostlens.operators import countries as country_ops
-from hostlens.operators import ranking
+from hostlens.operators import parse as parse_ops
+from hostlens.operators import ranking, validation
 from hostlens.plans import ingest, report
 from hostlens.sources import storage
 from hostlens.sources.deliveries import latest_per_line
@@ -224,3 +225,61 @@ def read_arrivals_by_hour(spark: SparkSession, target: str) -> DataFrame:
     )
     window_end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
     return hours.select("window_start", window_end.alias("window_end"), "rows", "files", "new_lines")
+
+
+# --- event-time counts with a watermark -------------------------------------------------
+
+
+def logged_instant(ts_text):
+    """The instant a line was logged: the wall-clock time of its time text
+    minus the zone offset written after it (``-0400`` adds four hours).
+    NULL when either part is unreadable; independent of the session zone."""
+    wall = validation.line_time(ts_text)
+    offset = validation.offset_seconds(F.substring(ts_text, 22, 5))
+    micros = validation.wall_clock_micros(wall) - offset.cast("bigint") * F.lit(1_000_000)
+    return F.timestamp_micros(micros)
+
+
+def late_line_counts(deliveries: DataFrame, countries: DataFrame, delay: str = "6 hours") -> DataFrame:
+    """Requests per country per hour of logged time, with a watermark of
+    ``delay`` on the logged time.
+
+    A line whose hour the watermark has passed when it arrives is dropped
+    instead of changing a closed hour; repeats and re-deliveries of a line
+    within the watermark count once. As the deduplication and the count are
+    two stateful steps, Spark judges lateness by the watermark of the
+    previous micro-batch.
+    """
+    rows = parse_ops.parse_lines(deliveries.select("file_id", "line_no", "value"))
+    tagged = country_ops.tag_country(rows.select("file_id", "line_no", "host", "ts_text"), countries)
+    timed = tagged.withColumn("event_time", logged_instant(F.col("ts_text"))).where(
+        F.col("event_time").isNotNull()
+    )
+    once = timed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["file_id", "line_no"])
+    hourly = once.groupBy(F.window("event_time", "1 hour"), "country").agg(F.count(F.lit(1)).alias("requests"))
+    return hourly.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "country",
+        "requests",
+    )
+
+
+def start_late_lines(
+    deliveries: DataFrame,
+    countries: DataFrame,
+    checkpoint: str,
+    target: str,
+    available_now: bool = False,
+    delay: str = "6 hours",
+) -> StreamingQuery:
+    """Keep :func:`late_line_counts` at ``target`` (update mode, so hours
+    still open are visible too)."""
+    counts = late_line_counts(deliveries, countries, delay)
+    writer = counts.writeStream.outputMode("update").foreachBatch(_epoch_sink(target))
+    return _start(writer, checkpoint, available_now)
+
+
+def read_late_line_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Current count of every (hour, country) written so far."""
+    return read_latest_rows(spark, target, ["window_start", "window_end", "country"])

@@ -106,3 +106,40 @@ def test_dedup_and_arrivals(spark, tmp_path, landed):
     for h in first.values():
         new[h] = new.get(h, 0) + 1
     assert got == {h: (n, len(f), new.get(h, 0)) for h, (n, f) in expected.items()}
+
+
+def test_late_lines_are_dropped(spark, tmp_path):
+    import datetime as dt
+
+    from tests.conftest import COUNTRIES
+
+    landing = tmp_path / "in"
+    landing.mkdir()
+    countries = spark.createDataFrame(COUNTRIES, "country string, suffix string, remainder_word string")
+    arrive = dt.datetime(2025, 7, 2, 0, 0)
+
+    def line(host, hour, minute=0):
+        return f'{host} - - [01/Jul/2025:{hour:02d}:{minute:02d}:00 -0400] "GET / HTTP/1.0" 200 1'
+
+    # Made-up deliveries: the second batch holds an on-time line and a repeat
+    # of a line already counted, the third a line from hours before the
+    # watermark. With chained stateful operators Spark drops late rows by the
+    # watermark of the batch before, hence the third batch.
+    batches = [
+        [(1, 1, line("a.x.de", 10), arrive), (1, 2, line("b.x.de", 11), arrive), (1, 3, line("c.x.de", 20), arrive)],
+        [(2, 1, line("d.x.de", 19, 30), arrive), (1, 2, line("b.x.de", 11), arrive)],
+        [(3, 1, line("e.x.de", 2), arrive)],
+    ]
+    for i, rows in enumerate(batches):
+        out = tmp_path / f"scratch{i}"
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(str(out))
+        part = [p for p in os.listdir(out) if p.startswith("part-")][0]
+        target = landing / f"batch-{i}.parquet"
+        shutil.copyfile(out / part, target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(landing))
+    query = jobs.start_late_lines(stream, countries, str(tmp_path / "chk"), str(tmp_path / "out"), True, "2 hours")
+    query.awaitTermination()
+    got = {(r.window_start.hour, r.country): r.requests for r in jobs.read_late_line_counts(spark, str(tmp_path / "out")).collect()}
+    # Logged at -0400, so 10:00 local is 14:00 UTC; the 02:00 line is late.
+    assert got == {(14, "Germany"): 1, (15, "Germany"): 1, (23, "Germany"): 1, (0, "Germany"): 1}
