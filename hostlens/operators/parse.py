@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions import fields
+from hostlens.sources import storage
 from hostlens.sources.deliveries import latest_per_line
 
 REQUEST_FIELDS = (
@@ -70,6 +71,17 @@ def parse_log(access_log: DataFrame) -> DataFrame:
     return parse_deliveries(access_log).select("file_id", "line_no", *REQUEST_FIELDS)
 
 
+def cached_log(requests: DataFrame) -> DataFrame:
+    """The request table computed once for several reports.
+
+    Checkpointed to the shared checkpoint folder when the session has one
+    (it survives lost executors and cuts the lineage), else kept in memory
+    and on disk. Select the columns the reports need first: the narrower the
+    table, the cheaper it is to keep.
+    """
+    return storage.materialize(requests)
+
+
 def host_visits(requests: DataFrame) -> DataFrame:
     """Who visited and when: host, day and hour of every request, duplicates
     and NULLs kept."""

@@ -140,9 +140,7 @@ def write_share_report(report: DataFrame, out: str, fmt: str = "parquet") -> Dat
     """Write the labelled, ordered share breakdown to ``out`` with one
     subfolder per country (``country=<name>``), replacing earlier contents,
     and return it read back with the report's column types."""
-    if fmt not in ("parquet", "csv"):
-        raise ValueError(f"format must be 'parquet' or 'csv', got {fmt!r}")
-    storage.write_table(report.select(*SHARE_REPORT_COLUMNS), out, fmt, partition_by=["country"])
+    storage.write_report(report.select(*SHARE_REPORT_COLUMNS), out, fmt)
     reader = report.sparkSession.read.schema(SHARE_REPORT_SCHEMA).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")

@@ -59,3 +59,12 @@ def materialize(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def write_report(df: DataFrame, path: str, fmt: str = "parquet", by: str = "country") -> None:
+    """Save a report table with one subfolder per ``by`` value
+    (``country=<name>``), as Parquet or CSV with a header row, replacing
+    whatever an earlier run left in ``path``."""
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"format must be 'parquet' or 'csv', got {fmt!r}")
+    write_table(df, path, fmt, partition_by=[by])
