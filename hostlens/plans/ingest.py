@@ -102,19 +102,34 @@ def _ledger_path(target: str) -> str:
     return os.path.join(target, "_merged")
 
 
-def merged_batches(spark: SparkSession, target: str) -> set[int]:
-    """Ids of the batches already merged into ``target``.
+# One row per merged batch (batch_id set) or per compaction (base_id set,
+# with the batch ids it covers).
+LEDGER_SCHEMA = "batch_id bigint, base_id bigint, covers array<bigint>"
 
-    The ledger holds one small row per merged batch, so this is bounded by
-    the number of batches, not by the data.
-    """
+
+def _bases_path(target: str) -> str:
+    return os.path.join(target, "bases")
+
+
+def _ledger(spark: SparkSession, target: str) -> list:
+    """The ledger rows of ``target``: one small row per merged batch or
+    compaction, so this is bounded by the number of batches, not the data."""
     try:
-        rows = spark.read.schema("batch_id bigint").json(_ledger_path(target)).collect()
+        return spark.read.schema(LEDGER_SCHEMA).json(_ledger_path(target)).collect()
     except Exception as exc:  # no ledger yet: nothing merged
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
+            return []
         raise
-    return {r["batch_id"] for r in rows}
+
+
+def merged_batches(spark: SparkSession, target: str) -> set[int]:
+    """Ids of the batches already merged into ``target``."""
+    return {r["batch_id"] for r in _ledger(spark, target) if r["batch_id"] is not None}
+
+
+def _record(spark: SparkSession, target: str, batch_id=None, base_id=None, covers=None) -> None:
+    entry = spark.createDataFrame([(batch_id, base_id, covers)], LEDGER_SCHEMA)
+    entry.coalesce(1).write.mode("append").json(_ledger_path(target))
 
 
 def merge_batch(deliveries: DataFrame, log_files: DataFrame, batch_id: int, target: str) -> bool:
@@ -129,16 +144,42 @@ def merge_batch(deliveries: DataFrame, log_files: DataFrame, batch_id: int, targ
         return False
     staged = staged_lines(deliveries, log_files)
     storage.write_table(staged, os.path.join(_batches_path(target), f"batch_id={batch_id}"))
-    ledger = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
-    ledger.coalesce(1).write.mode("append").json(_ledger_path(target))
+    _record(spark, target, batch_id=batch_id)
     return True
 
 
+def compact(spark: SparkSession, target: str) -> int:
+    """Write the merged table as one new base and record which batches it
+    covers; later reads start from that base plus the batches merged after
+    it, instead of every batch ever merged. Returns the base id.
+
+    Run it between merges, not during one. Earlier batch and base folders are
+    left in place; remove them by retention policy once no reader needs them.
+    """
+    ledger = _ledger(spark, target)
+    base_id = max((r["base_id"] for r in ledger if r["base_id"] is not None), default=0) + 1
+    covers = sorted(r["batch_id"] for r in ledger if r["batch_id"] is not None)
+    storage.write_table(_merged_rows(spark, target), os.path.join(_bases_path(target), f"base_id={base_id}"))
+    _record(spark, target, base_id=base_id, covers=covers)
+    return base_id
+
+
 def _merged_rows(spark: SparkSession, target: str) -> DataFrame:
-    done = merged_batches(spark, target)
-    rows = spark.read.parquet(_batches_path(target))
-    rows = rows.where(F.col("batch_id").isin(sorted(done)))
-    return latest_per_line(rows.drop("batch_id"))
+    ledger = _ledger(spark, target)
+    done = {r["batch_id"] for r in ledger if r["batch_id"] is not None}
+    bases = [r for r in ledger if r["base_id"] is not None]
+    parts = []
+    if bases:
+        base = max(bases, key=lambda r: r["base_id"])
+        parts.append(spark.read.parquet(os.path.join(_bases_path(target), f"base_id={base['base_id']}")))
+        done -= set(base["covers"] or [])
+    if done or not parts:
+        rows = spark.read.parquet(_batches_path(target)).where(F.col("batch_id").isin(sorted(done)))
+        parts.append(rows.drop("batch_id"))
+    rows = parts[0]
+    for more in parts[1:]:
+        rows = rows.unionByName(more)
+    return latest_per_line(rows)
 
 
 def read_requests(spark: SparkSession, target: str) -> DataFrame:

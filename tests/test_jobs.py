@@ -144,3 +144,35 @@ def test_parse_log_keeps_line_count(spark):
     t = load_tables(spark, folder)
     lines = t.access_log.select("file_id", "line_no").distinct().count()
     assert parsing.parse_log(spark, folder).count() == lines
+
+
+def test_compaction_keeps_the_table(spark, tmp_path):
+    folder = sample_folder("odd")
+    t = load_tables(spark, folder)
+    target = str(tmp_path / "merge")
+    batches = ingest.arrival_batches(t.access_log, "day")
+    half = len(batches) // 2
+
+    def merge(part):
+        for batch_id, start, end in part:
+            rows = t.access_log.where(F.col("received_at") >= start)
+            if end is not None:
+                rows = rows.where(F.col("received_at") < end)
+            ingest.merge_batch(rows, t.log_files, batch_id, target)
+
+    merge(batches[:half])
+    assert ingest.compact(spark, target) == 1
+    assert_same(ingest.read_requests(spark, target), folder, _partial_sql(batches[half][1]))
+    merge(batches[half:])
+    assert ingest.compact(spark, target) == 2
+    merge(batches)
+    assert_same(ingest.read_requests(spark, target), folder, ingest.ACCESS_LOG_INGEST_SQL)
+    _same(ingest.read_quarantine(spark, target), quality.malformed_lines(spark, folder))
+
+
+def _partial_sql(before):
+    """The ingest SQL over deliveries received before ``before``."""
+    cut = before.strftime("%Y-%m-%d %H:%M:%S")
+    return ingest.ACCESS_LOG_INGEST_SQL.replace(
+        "FROM access_log)", f"FROM access_log WHERE received_at < TIMESTAMPTZ '{cut}+00')"
+    )
