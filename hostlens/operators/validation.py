@@ -125,16 +125,20 @@ def delivery_audit(access_log: DataFrame, log_files: DataFrame) -> DataFrame:
     Three staged aggregates: per (file, line, delivery) collapses repeats,
     per (file, line) counts texts and deliveries of a line, per file adds up.
     Deliveries per file come from a (file, delivery) aggregate over the first
-    stage, whose shuffle is reused.
+    stage. Texts are compared by their SHA-256 digest (NULL stays NULL), so
+    the shuffle carries 32 bytes per row instead of the line, and the first
+    stage is a hash aggregate.
     """
-    per_copy = access_log.groupBy("file_id", "line_no", "received_at").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("value", ignorenulls=False).alias("value"),
+    digest = F.unhex(F.sha2(F.col("value"), 256))
+    per_copy = (
+        access_log.select("file_id", "line_no", "received_at", digest.alias("digest"))
+        .groupBy("file_id", "line_no", "received_at", "digest")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
     per_line = per_copy.groupBy("file_id", "line_no").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("pairs"),
-        (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).alias("texts"),
+        (F.count_distinct("digest") + F.max(F.col("digest").isNull().cast("int"))).alias("texts"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )

@@ -33,8 +33,34 @@ def default_folder(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "hostlens", *parts)
 
 
+class NotATableFolder(ValueError):
+    """An output folder holds files that no table write made."""
+
+
+def _looks_like_table(name: str) -> bool:
+    return name.startswith(("part-", "_", ".")) or "=" in name
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace ``path`` unless it is absent, empty, or holds only
+    what a table write leaves (part files, ``_``/``.`` markers and
+    ``key=value`` partition folders), so a rerun never deletes other data."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return
+    if fs.isFile(target):
+        raise NotATableFolder(f"{path} is a file, not a table folder")
+    odd = [s.getPath().getName() for s in fs.listStatus(target) if not _looks_like_table(s.getPath().getName())]
+    if odd:
+        raise NotATableFolder(f"{path} holds files no table write made: {sorted(odd)[:5]}")
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``, replacing what an earlier run left there."""
+    """Write ``df`` to ``path``, replacing what an earlier run left there
+    (see :func:`check_replaceable`)."""
+    check_replaceable(df.sparkSession, path)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")

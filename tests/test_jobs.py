@@ -176,3 +176,20 @@ def _partial_sql(before):
     return ingest.ACCESS_LOG_INGEST_SQL.replace(
         "FROM access_log)", f"FROM access_log WHERE received_at < TIMESTAMPTZ '{cut}+00')"
     )
+
+
+def test_write_refuses_foreign_folders(spark, tmp_path):
+    from hostlens.sources import storage
+
+    df = spark.range(3)
+    own = str(tmp_path / "table")
+    storage.write_table(df, own)
+    storage.write_table(df, own)
+    assert spark.read.parquet(own).count() == 3
+    # A folder holding a file no table write made is left alone.
+    foreign = tmp_path / "notes"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("made up for the test")
+    with pytest.raises(storage.NotATableFolder):
+        storage.write_table(df, str(foreign))
+    assert (foreign / "keep.txt").exists()
