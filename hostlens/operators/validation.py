@@ -125,9 +125,11 @@ def delivery_audit(access_log: DataFrame, log_files: DataFrame) -> DataFrame:
     Three staged aggregates: per (file, line, delivery) collapses repeats,
     per (file, line) counts texts and deliveries of a line, per file adds up.
     Deliveries per file come from a (file, delivery) aggregate over the first
-    stage. Texts are compared by their SHA-256 digest (NULL stays NULL), so
-    the shuffle carries 32 bytes per row instead of the line, and the first
-    stage is a hash aggregate.
+    stage; Catalyst plans that count from a second scan of only the three
+    narrow key columns (no line text), which is cheaper than sharing the
+    first stage's shuffle. Texts are compared by their SHA-256 digest (NULL
+    stays NULL), so the shuffle carries 32 bytes per row instead of the line,
+    and the first stage is a hash aggregate.
     """
     digest = F.unhex(F.sha2(F.col("value"), 256))
     per_copy = (
