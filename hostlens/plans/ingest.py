@@ -77,18 +77,22 @@ def quarantine_rows(staged: DataFrame) -> DataFrame:
 def ingest_log(tables: LogTables, target: str) -> DataFrame:
     """Full load into ``<target>/requests`` and ``<target>/quarantine``.
 
-    Returns the request table as written.
+    The request table is written once, with two extra columns: the
+    quarantine ``reason`` and, for malformed lines only, their raw text. The
+    quarantine table is then read from that written table with a pushed-down
+    filter, so the log is scanned and shuffled once and nothing is kept in
+    memory between the two writes. Returns the request table as written,
+    with its request columns.
     """
     require_columns(tables.access_log, ACCESS_LOG_COLUMNS, "access_log")
     require_columns(tables.log_files, LOG_FILES_COLUMNS, "log_files")
     spark = tables.access_log.sparkSession
-    staged = storage.materialize(staged_lines(tables.access_log, tables.log_files))
-    try:
-        storage.write_table(request_rows(staged), os.path.join(target, "requests"))
-        storage.write_table(quarantine_rows(staged), os.path.join(target, "quarantine"))
-    finally:
-        staged.unpersist()
-    return spark.read.parquet(os.path.join(target, "requests")).select(*REQUEST_TABLE_COLUMNS)
+    staged = staged_lines(tables.access_log, tables.log_files)
+    requests_path = os.path.join(target, "requests")
+    storage.write_table(staged.select(*REQUEST_TABLE_COLUMNS, "reason", "bad_value"), requests_path)
+    written = spark.read.parquet(requests_path)
+    storage.write_table(quarantine_rows(written), os.path.join(target, "quarantine"))
+    return written.select(*REQUEST_TABLE_COLUMNS)
 
 
 # --- incremental store --------------------------------------------------------

@@ -69,3 +69,18 @@ def test_latest_delivery_shuffle_carries_parsed_fields_not_text(spark):
     assert exchanges
     agg = [line for line in plan.splitlines() if "partial_max_by" in line]
     assert agg and all("max_by(value" not in line and "max_by(host" in line for line in agg)
+
+
+@pytest.mark.parametrize(
+    "fn",
+    [rankings.share_breakdown, rankings.host_share_of_country, profiles.status_by_country, profiles.bytes_by_country],
+    ids=lambda f: f.__name__,
+)
+def test_multi_branch_reports_scan_the_log_once(spark, fn):
+    import re
+
+    df = fn(spark, FOLDER)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = re.findall(r"FileScan parquet \[[^\]]*\][^\n]*access_log\.parquet", final)
+    assert len(scans) == 1, final
