@@ -63,7 +63,7 @@ def require_columns(df: DataFrame, expected: dict[str, str], table: str) -> Data
     return df
 
 
-def spread_coarse_scan(df: DataFrame) -> DataFrame:
+def spread_coarse_scan(df: DataFrame, key: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
     """Spread a scan with fewer input splits than the cluster has cores.
 
     Parsing log lines is CPU work per row, so a log that arrives as a few
@@ -77,7 +77,7 @@ def spread_coarse_scan(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "file_id", "line_no")
+        return df.repartition(cores, *key)
     return df
 
 

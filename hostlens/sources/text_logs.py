@@ -20,6 +20,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hostlens.sources.tables import spread_coarse_scan
+
 _GLOB_CHARS = re.compile(r"[*?\[{]")
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
@@ -43,6 +45,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
     Columns ``file_name`` (path relative to the folder), ``line_no`` (1-based
     position in the file) and ``value`` (the line without its line feed).
+    :func:`hostlens.operators.parse.parse_lines` turns them into requests.
     """
     reader = spark.read.option("lineSep", "\n")
     local = re.sub(_SCHEME, "", path)
@@ -66,8 +69,10 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     relative = F.when(
         F.startswith(F.col("_path"), F.lit(base)), F.substring(F.col("_path"), len(base) + 1, 1 << 30)
     ).otherwise(F.col("_path"))
-    return numbered.select(
+    rows = numbered.select(
         relative.alias("file_name"),
         (F.col("_row") - F.col("_first") + F.col("_before") + F.lit(1)).alias("line_no"),
         "value",
     )
+    # A gzip file is one task to read; spread its lines before any parsing.
+    return spread_coarse_scan(rows, ("file_name", "line_no"))
