@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostlens.operators import activity, profiles
+from hostlens.operators import activity, profiles, sessions
 from hostlens.plans import common
 
 
@@ -50,6 +50,11 @@ def requests_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.requests_by_country_month(common.tagged(common.tables(spark, folder)))
 
 
+def host_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each country host: count, mean length and requests."""
+    return sessions.host_sessions(common.tagged(common.tables(spark, folder)), gap_minutes)
+
+
 P = common.PARSED_CTE
 
 COUNTRY_HOUR_PROFILE_SQL = P + """

@@ -144,3 +144,36 @@ def test_cached_log_keeps_rows(spark):
     requests = parse.parse_log(deliveries(spark, lines))
     cached = parse.cached_log(requests)
     assert sorted(map(tuple, cached.collect()), key=repr) == sorted(map(tuple, requests.collect()), key=repr)
+
+
+def test_host_sessions_match_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from hostlens.operators import sessions
+
+    rng = random.Random(5)
+    events = {}
+    lines = []
+    for host in ("a.x.de", "b.x.de", "c.x.ca"):
+        t = dt.datetime(2025, 6, 29, 22, 0)
+        for _ in range(60):
+            t += dt.timedelta(minutes=rng.choice([0, 1, 5, 29, 30, 31, 45, 120]))
+            events.setdefault(host, []).append(t)
+            stamp = t.strftime("%d/%b/%Y:%H:%M:%S")
+            lines.append(f'{host} - - [{stamp} -0400] "GET / HTTP/1.0" 200 1')
+    lines += [clf_line("a.x.de").replace("01/Jul/2025:00:00:00", "bad"), clf_line("10.0.0.1")]
+    got = {r.host: r for r in sessions.host_sessions(_reports(spark, lines)[1]).collect()}
+    for host, times in events.items():
+        minutes = sorted({int(t.timestamp() // 60) for t in times})
+        cuts, start = [], minutes[0]
+        for prev, cur in zip(minutes, minutes[1:]):
+            if cur - prev > 30:
+                cuts.append((start, prev))
+                start = cur
+        cuts.append((start, minutes[-1]))
+        row = got[host]
+        assert row.sessions == len(cuts)
+        assert row.longest_session_minutes == max(e - s + 1 for s, e in cuts)
+        assert abs(row.mean_session_minutes - sum(e - s + 1 for s, e in cuts) / len(cuts)) < 1e-9
+        assert row.requests == len(times)
