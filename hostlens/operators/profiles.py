@@ -142,3 +142,35 @@ def requests_by_country_month(tagged_with_ts: DataFrame) -> DataFrame:
         "country", fields.year_of(ts).alias("year"), fields.month_text(ts).alias("month")
     )
     return _counts(keyed, "country", "year", "month")
+
+
+def country_weekday_profile(dated: DataFrame) -> DataFrame:
+    """Requests per country per day of the week on real calendar dates
+    (``dated`` carries a ``date`` column), with how many distinct dates of
+    that weekday the country was active and the mean per such date.
+    ``iso_weekday`` runs from 1 (Monday) to 7 (Sunday)."""
+    keyed = dated.select(
+        "country",
+        (F.weekday("date") + F.lit(1)).alias("iso_weekday"),
+        F.date_format("date", "E").alias("weekday"),
+        "date",
+    )
+    per_date = keyed.groupBy("country", "iso_weekday", "weekday", "date").agg(F.count(F.lit(1)).alias("n"))
+    return per_date.groupBy("country", "iso_weekday", "weekday").agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.count(F.lit(1)).alias("dates"),
+        (F.sum("n") / F.count(F.lit(1))).alias("requests_per_date"),
+    )
+
+
+def error_rate_by_host(tagged: DataFrame) -> DataFrame:
+    """Per country host: requests, client errors (status 400-499), server
+    errors (500-599) and the error share in percent."""
+    status = F.col("status")
+    return tagged.groupBy("country", "host").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(status.between(400, 499)).cast("bigint").alias("client_errors"),
+        F.count_if(status.between(500, 599)).cast("bigint").alias("server_errors"),
+    ).withColumn(
+        "error_pct", percent(F.col("client_errors") + F.col("server_errors"), F.col("requests"))
+    )

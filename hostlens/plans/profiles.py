@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostlens.operators import activity, profiles, sessions
+from hostlens.operators import activity, models, profiles, sessions, validation
 from hostlens.plans import common
 
 
@@ -55,6 +55,17 @@ def host_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> Da
     return sessions.host_sessions(common.tagged(common.tables(spark, folder)), gap_minutes)
 
 
+def country_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per country per weekday on real calendar dates."""
+    tagged = common.tagged(common.tables(spark, folder))
+    return profiles.country_weekday_profile(models.with_calendar(tagged))
+
+
+def error_rate_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Client and server error shares of each country host."""
+    return profiles.error_rate_by_host(common.tagged(common.tables(spark, folder)))
+
+
 P = common.PARSED_CTE
 
 COUNTRY_HOUR_PROFILE_SQL = P + """
@@ -116,3 +127,25 @@ SELECT country, {common.sql_number("substring(ts_text, 8, 4)")} AS year, substri
        count(*) AS requests
 FROM tagged GROUP BY ALL
 """
+
+_TIME = validation.TIME_PATTERN
+COUNTRY_WEEKDAY_PROFILE_SQL = P + f"""
+, dated AS (
+  SELECT country, CAST(try_strptime(substring(ts_text, 1, 20), '%d/%b/%Y:%H:%M:%S') AS DATE) AS date
+  FROM tagged WHERE regexp_full_match(substring(ts_text, 1, 20), '{_TIME}')
+), per_date AS (
+  SELECT country, CAST(isodow(date) AS INTEGER) AS iso_weekday, strftime(date, '%a') AS weekday, date,
+         count(*) AS n
+  FROM dated WHERE date IS NOT NULL GROUP BY ALL
+)
+SELECT country, iso_weekday, weekday, CAST(sum(n) AS BIGINT) AS requests, count(*) AS dates,
+       sum(n) / count(*) AS requests_per_date
+FROM per_date GROUP BY country, iso_weekday, weekday
+"""
+ERROR_RATE_BY_HOST_SQL = P + """
+SELECT country, host, count(*) AS requests,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       (count(*) FILTER (WHERE status BETWEEN 400 AND 599)) / count(*) * 100 AS error_pct
+FROM tagged GROUP BY country, host
+"""
