@@ -165,6 +165,51 @@ def top_requests_by_country(tagged_with_request: DataFrame, k: int = 10) -> Data
     return ranked.select("country", "request_rank", "request", "requests")
 
 
+def request_path(request: Column) -> Column:
+    """The path of a request line: its second space-separated word
+    (``GET /a.html HTTP/1.0`` -> ``/a.html``), or the whole request text when
+    it has no second word."""
+    second = F.split_part(request, F.lit(" "), F.lit(2))
+    return F.when(second != F.lit(""), second).otherwise(request)
+
+
+def top_paths_by_host(tagged_with_request: DataFrame, k_hosts: int = DEFAULT_K, k_paths: int = 5) -> DataFrame:
+    """The k_paths most requested paths of each country's k_hosts busiest
+    hosts, with each path's share of its host's requests.
+
+    Hosts are ranked as in :func:`top_hosts` (all their requests count);
+    requests with an empty path count toward the host but are not ranked.
+    The log is aggregated once to (country, host, path) counts with a
+    map-side combine, so a hot host is spread over its distinct paths; host
+    totals are derived from those counts, and the top hosts (at most k_hosts
+    per country) join back to them, which adaptive execution broadcasts by
+    their measured size. Both rankings keep only their k best rows per map
+    task before the final shuffle.
+    """
+    _check_k(k_paths)
+    paths = tagged_with_request.select("country", "host", request_path(F.col("request")).alias("path"))
+    path_counts = paths.groupBy("country", "host", "path").agg(F.count(F.lit(1)).alias("requests"))
+    host_totals = path_counts.groupBy("country", "host").agg(F.sum("requests").alias("host_requests"))
+    top = top_k(host_totals, ["country"], [F.desc("host_requests"), F.asc("host")], k_hosts)
+    ranked = top_k(
+        path_counts.where(F.col("path") != F.lit("")).join(top, ["country", "host"]),
+        ["country", "host"],
+        [F.desc("requests"), F.asc("path")],
+        k_paths,
+        rank="path_rank",
+    )
+    return ranked.select(
+        "country",
+        "host_rank",
+        "host",
+        "host_requests",
+        "path_rank",
+        "path",
+        "requests",
+        percent(F.col("requests"), F.col("host_requests")).alias("pct"),
+    )
+
+
 def running_rank(
     df: DataFrame,
     group: str,

@@ -78,6 +78,11 @@ def top_requests_by_country(spark: SparkSession, folder: str, k: int = 10) -> Da
     return ranking.top_requests_by_country(common.tagged(common.tables(spark, folder)), k)
 
 
+def top_paths_by_host(spark: SparkSession, folder: str, k: int = K, k_paths: int = 5) -> DataFrame:
+    """The most requested paths of each country's k busiest hosts."""
+    return ranking.top_paths_by_host(common.tagged(common.tables(spark, folder)), k, k_paths)
+
+
 P = common.PARSED_CTE
 
 TOP_HOSTS_SQL = P + f"SELECT country, host_rank, host, requests FROM ranked_hosts WHERE host_rank <= {K}"
@@ -152,3 +157,24 @@ SELECT country, request_rank, request, requests FROM (
   FROM tagged WHERE request <> '' GROUP BY country, request
 ) WHERE request_rank <= 10
 """
+TOP_PATHS_BY_HOST_SQL = P + f"""
+SELECT p.country, h.host_rank, p.host, h.host_requests, p.path_rank, p.path, p.requests,
+       p.requests / h.host_requests * 100 AS pct
+FROM (
+  SELECT country, host, path, requests,
+         CAST(row_number() OVER (PARTITION BY country, host ORDER BY requests DESC, path) AS INTEGER) AS path_rank
+  FROM (
+    SELECT country, host, path, count(*) AS requests FROM (
+      SELECT country, host,
+             CASE WHEN split_part(request, ' ', 2) <> '' THEN split_part(request, ' ', 2) ELSE request END AS path
+      FROM tagged
+    ) GROUP BY country, host, path
+  ) WHERE path <> ''
+) p
+JOIN (
+  SELECT country, host, CAST(count(*) AS BIGINT) AS host_requests,
+         CAST(row_number() OVER (PARTITION BY country ORDER BY count(*) DESC, host) AS INTEGER) AS host_rank
+  FROM tagged GROUP BY country, host
+) h USING (country, host)
+WHERE h.host_rank <= {K} AND p.path_rank <= 5
+"""

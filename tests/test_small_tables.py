@@ -177,3 +177,37 @@ def test_host_sessions_match_brute_force(spark):
         assert row.longest_session_minutes == max(e - s + 1 for s, e in cuts)
         assert abs(row.mean_session_minutes - sum(e - s + 1 for s, e in cuts) / len(cuts)) < 1e-9
         assert row.requests == len(times)
+
+
+def test_top_paths_by_host_match_brute_force(spark):
+    import random
+    from collections import Counter
+
+    rng = random.Random(11)
+    requests = ["GET /a.html HTTP/1.0", "GET /b.gif HTTP/1.0", "POST /a.html HTTP/1.0", "GET /c", "GET", "",
+                "GET  /double-space HTTP/1.0", "HEAD /b.gif HTTP/1.0"]
+    hosts = [f"h{i:02d}.x.de" for i in range(12)] + ["one.x.ca", "two.x.ca"]
+    picked = [(rng.choice(hosts), rng.choice(requests)) for _ in range(400)]
+    lines = [f'{h} - - [01/Jul/2025:00:00:00 -0400] "{r}" 200 1' for h, r in picked]
+    lines += [clf_line("10.0.0.1"), "", None]
+    got = ranking.top_paths_by_host(_reports(spark, lines)[1], 3, 2).collect()
+
+    def path(request):
+        words = request.split(" ")
+        return words[1] if len(words) > 1 and words[1] else request
+
+    expected = []
+    for suffix, country in ((".de", "Germany"), (".ca", "Canada")):
+        per_host = Counter(h for h, _ in picked if h.endswith(suffix))
+        ranked = sorted(per_host.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+        for host_rank, (host, total) in enumerate(ranked, 1):
+            paths = Counter(path(r) for h, r in picked if h == host)
+            paths.pop("", None)
+            for path_rank, (p, n) in enumerate(sorted(paths.items(), key=lambda kv: (-kv[1], kv[0]))[:2], 1):
+                expected.append((country, host_rank, host, total, path_rank, p, n, n / total * 100))
+    rows = sorted((r.country, r.host_rank, r.host, r.host_requests, r.path_rank, r.path, r.requests, r.pct)
+                  for r in got)
+    assert len(rows) == len(expected)
+    for row, want in zip(rows, sorted(expected)):
+        assert row[:7] == want[:7]
+        assert abs(row[7] - want[7]) < 1e-9
