@@ -50,10 +50,70 @@ def _epoch_sink(target: str):
     return write
 
 
+SNAPSHOT = "upto_epoch"
+
+
+def _snapshots_path(target: str) -> str:
+    return target.rstrip("/") + "_snapshots"
+
+
+def _finished_ids(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Ids of the ``<name>=<id>`` subfolders of ``folder`` whose write
+    finished (they hold ``_SUCCESS``)."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        label, _, value = status.getPath().getName().partition("=")
+        if status.isDirectory() and label == name and value.isdigit():
+            if fs.exists(hadoop.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(value))
+    return sorted(ids)
+
+
+def _written_rows(spark: SparkSession, target: str) -> DataFrame:
+    """Every row still needed to know the latest per key: the newest finished
+    snapshot (if any) plus the micro-batches written after it. Earlier
+    micro-batch folders are pruned by their ``epoch_id`` and never read."""
+    rows = spark.read.parquet(target)
+    snapshots = _finished_ids(spark, _snapshots_path(target), SNAPSHOT)
+    if not snapshots:
+        return rows
+    upto = snapshots[-1]
+    base = spark.read.parquet(os.path.join(_snapshots_path(target), f"{SNAPSHOT}={upto}"))
+    return base.unionByName(rows.where(F.col(EPOCH) > F.lit(upto)))
+
+
 def read_latest_rows(spark: SparkSession, target: str, key: list[str]) -> DataFrame:
     """The newest written row of every ``key`` across all micro-batches."""
-    rows = spark.read.parquet(target)
-    return latest_per_line(rows, key=key, order=EPOCH).drop(EPOCH)
+    return latest_per_line(_written_rows(spark, target), key=key, order=EPOCH).drop(EPOCH)
+
+
+def compact_store(spark: SparkSession, target: str, key: list[str]) -> int | None:
+    """Write the newest row of every ``key`` over the finished micro-batches
+    of ``target`` as one snapshot (``<target>_snapshots/upto_epoch=<id>``), so
+    later reads start from it instead of every micro-batch ever written.
+
+    Safe to run while the stream runs: only micro-batches whose write
+    finished are folded in, and a reader uses a snapshot only once its own
+    write finished. Returns the last micro-batch id covered, or None when
+    there is nothing to compact. Earlier folders are left in place; remove
+    them by retention policy once no reader needs them.
+    """
+    done = _finished_ids(spark, target, EPOCH)
+    if not done:
+        return None
+    upto = done[-1]
+    snapshots = _finished_ids(spark, _snapshots_path(target), SNAPSHOT)
+    if snapshots and snapshots[-1] >= upto:
+        return snapshots[-1]
+    rows = _written_rows(spark, target).where(F.col(EPOCH) <= F.lit(upto))
+    latest = latest_per_line(rows, key=key, order=EPOCH)
+    storage.write_table(latest, os.path.join(_snapshots_path(target), f"{SNAPSHOT}={upto}"))
+    return upto
 
 
 # --- running country reports ------------------------------------------------------
@@ -81,6 +141,11 @@ def read_cells(spark: SparkSession, target: str) -> DataFrame:
     return cells.where(F.col("requests") > 0)
 
 
+def compact_cells(spark: SparkSession, target: str) -> int | None:
+    """Compact the running cell counts at ``target`` (see :func:`compact_store`)."""
+    return compact_store(spark, target, list(CELL_COLUMNS))
+
+
 def running_reports(spark: SparkSession, target: str, countries: DataFrame, k: int = ranking.DEFAULT_K):
     """Questions A to D over everything received so far."""
     return report.report_tables(read_cells(spark, target), countries, k)
@@ -215,6 +280,11 @@ def start_arrivals_by_hour(
     return _start(writer, checkpoint, available_now)
 
 
+def compact_arrivals(spark: SparkSession, target: str) -> int | None:
+    """Compact the per-file arrival counts at ``target`` (see :func:`compact_store`)."""
+    return compact_store(spark, target, ["window_start", "file_id"])
+
+
 def read_arrivals_by_hour(spark: SparkSession, target: str) -> DataFrame:
     """Per arrival hour: rows, distinct files and new lines."""
     per_file = read_latest_rows(spark, target, ["window_start", "file_id"])
@@ -283,3 +353,8 @@ def start_late_lines(
 def read_late_line_counts(spark: SparkSession, target: str) -> DataFrame:
     """Current count of every (hour, country) written so far."""
     return read_latest_rows(spark, target, ["window_start", "window_end", "country"])
+
+
+def compact_late_line_counts(spark: SparkSession, target: str) -> int | None:
+    """Compact the hourly late-line counts at ``target`` (see :func:`compact_store`)."""
+    return compact_store(spark, target, ["window_start", "window_end", "country"])

@@ -4,6 +4,7 @@ restarted part way; final results must equal the batch queries."""
 from __future__ import annotations
 
 import os
+import re
 import shutil
 
 import pytest
@@ -72,6 +73,26 @@ def test_running_reports_survive_restart(spark, tmp_path, landed):
     assert all(partial[c] <= final[c] for c in final)
 
 
+def test_compacted_cells_give_the_same_reports(spark, tmp_path, landed):
+    landing, chk, target = str(tmp_path / "in"), str(tmp_path / "chk"), str(tmp_path / "cells")
+    countries = load_tables(spark, FOLDER).country_suffixes
+    assert jobs.compact_cells(spark, target) is None
+    covered = []
+    for upto in (len(landed) // 3, 2 * len(landed) // 3):
+        _land(landed, landing, upto)
+        _run(spark, jobs.start_running_cells, landing, countries, chk, target)
+        covered.append(jobs.compact_cells(spark, target))
+    assert covered[0] is not None and covered[1] > covered[0]
+    assert jobs.compact_cells(spark, target) == covered[1]
+    _land(landed, landing, len(landed))
+    _run(spark, jobs.start_running_cells, landing, countries, chk, target)
+    plan = jobs.read_cells(spark, target)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"PartitionFilters: \[[^\]]*{jobs.EPOCH}#\d+ > {covered[1]}\)", plan), plan
+    assert_same(jobs.running_requests_by_country(spark, target, countries), FOLDER, traffic.REQUESTS_BY_COUNTRY_SQL)
+    assert_same(jobs.running_top_hosts(spark, target), FOLDER, rankings.TOP_HOSTS_SQL)
+    assert_same(jobs.running_activity_grid(spark, target, countries), FOLDER, activity.ACTIVITY_GRID_SQL)
+
+
 def test_streaming_ingest_survives_restart(spark, tmp_path, landed):
     landing, chk, target = str(tmp_path / "in"), str(tmp_path / "chk"), str(tmp_path / "table")
     log_files = load_tables(spark, FOLDER).log_files
