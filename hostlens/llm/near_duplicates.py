@@ -225,17 +225,27 @@ def links_between(outside: DataFrame, grouped: DataFrame, content: DataFrame, si
             sides.append((place, signature, sets, table.column("doc_id").to_numpy()))
         (place, signature, sets, ids), (places, signatures, others, other_ids) = sides
         order = np.argsort(places, kind="stable")
+        flat = np.concatenate([*others, np.empty(0, np.uint64)])
+        length = np.array([len(x) for x in others], np.int64)
+        first = np.cumsum(length) - length
         for i in range(len(ids)):
             alive = order[np.searchsorted(places, place[i], "left", order) : np.searchsorted(places, place[i], "right", order)]
             alive, matches, done = alive[other_ids[alive] != ids[i]], 0, 0
             for n, least in looks:
                 matches = matches + (signatures[alive, done:n] == signature[i, done:n]).sum(1)
                 alive, matches, done = alive[matches >= least], matches[matches >= least], n
-            for k in alive:
-                both = len(np.intersect1d(sets[i], others[k], assume_unique=True))
-                if 100 * both >= percent * (len(sets[i]) + len(others[k]) - both):
-                    a.append(ids[i])
-                    b.append(other_ids[k])
+            # sizes alone rule out pairs whose smaller set is too small
+            alive = alive[100 * np.minimum(length[alive], len(sets[i])) >= percent * np.maximum(length[alive], len(sets[i]))]
+            if not len(alive):
+                continue
+            sizes = length[alive]
+            ends = np.cumsum(sizes)
+            shingles = flat[np.arange(ends[-1]) + np.repeat(first[alive] - ends + sizes, sizes)]
+            shared = sets[i][np.minimum(np.searchsorted(sets[i], shingles), len(sets[i]) - 1)] == shingles
+            both = np.add.reduceat(shared, ends - sizes, dtype=np.int64)
+            linked = alive[100 * both >= percent * (len(sets[i]) + sizes - both)]
+            a += [ids[i]] * len(linked)
+            b += other_ids[linked].tolist()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return side(asked).groupBy("shard").cogroup(side(met).groupBy("shard")).applyInArrow(compare, "a long, b long")
