@@ -45,10 +45,10 @@ def country_day_profile(tagged: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def peak_hour_by_country(tagged: DataFrame) -> DataFrame:
-    """The busiest hour of each country (ties to the smaller hour), its
+    """The busiest hour, 0 to 23, of each country (ties to the smaller hour), its
     requests and their share of the country's requests."""
     totals = _counts(tagged, "country").withColumnRenamed("requests", "total")
-    hourly = _counts(tagged.where(F.col("hour_of_day").isNotNull()), "country", "hour_of_day")
+    hourly = _counts(tagged.where(F.col("hour_of_day").between(0, 23)), "country", "hour_of_day")
     peak = top_k(hourly, ["country"], [F.desc("requests"), F.asc("hour_of_day")], 1, rank="_r")
     return peak.join(totals, "country").select(
         "country", "hour_of_day", "requests", percent(F.col("requests"), F.col("total")).alias("pct")

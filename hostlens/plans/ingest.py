@@ -107,8 +107,9 @@ def _ledger_path(target: str) -> str:
 
 
 # One row per merged batch (batch_id set) or per compaction (base_id set,
-# with the batch ids it covers).
-LEDGER_SCHEMA = "batch_id bigint, base_id bigint, covers array<bigint>"
+# with the batch ids it covers). A batch of a replayed table also records its
+# latest arrival in microseconds and how many rows arrived just then.
+LEDGER_SCHEMA = "batch_id bigint, base_id bigint, covers array<bigint>, upto bigint, at_upto bigint"
 
 
 def _bases_path(target: str) -> str:
@@ -131,12 +132,14 @@ def merged_batches(spark: SparkSession, target: str) -> set[int]:
     return {r["batch_id"] for r in _ledger(spark, target) if r["batch_id"] is not None}
 
 
-def _record(spark: SparkSession, target: str, batch_id=None, base_id=None, covers=None) -> None:
-    entry = spark.createDataFrame([(batch_id, base_id, covers)], LEDGER_SCHEMA)
+def _record(spark: SparkSession, target: str, batch_id=None, base_id=None, covers=None, upto=None, at_upto=None) -> None:
+    entry = spark.createDataFrame([(batch_id, base_id, covers, upto, at_upto)], LEDGER_SCHEMA)
     entry.coalesce(1).write.mode("append").json(_ledger_path(target))
 
 
-def merge_batch(deliveries: DataFrame, log_files: DataFrame, batch_id: int, target: str) -> bool:
+def merge_batch(
+    deliveries: DataFrame, log_files: DataFrame, batch_id: int, target: str, upto: int | None = None, at_upto: int | None = None
+) -> bool:
     """Merge one batch of delivered rows into the table at ``target``.
 
     Returns False if the batch was merged before (nothing is done). The batch
@@ -148,7 +151,7 @@ def merge_batch(deliveries: DataFrame, log_files: DataFrame, batch_id: int, targ
         return False
     staged = staged_lines(deliveries, log_files)
     storage.write_table(staged, os.path.join(_batches_path(target), f"batch_id={batch_id}"))
-    _record(spark, target, batch_id=batch_id)
+    _record(spark, target, batch_id=batch_id, upto=upto, at_upto=at_upto)
     return True
 
 
@@ -215,18 +218,32 @@ def arrival_batches(access_log: DataFrame, unit: str = "week") -> list[tuple[int
 
 
 def merge_in_batches(tables: LogTables, target: str, unit: str = "week") -> DataFrame:
-    """Replay the deliveries as arrival batches and merge each in turn.
-
-    Batches already merged are skipped, so after a stop the same call
-    resumes where it stopped. Returns the merged request table.
+    """Merge what has arrived since the last call, one batch per ``unit`` of
+    arrival, and return the merged request table.
+
+    The ledger holds the latest arrival merged. A call takes the rows from that
+    instant on, so later deliveries of a week that was merged before are merged
+    too, and after a stop the same call resumes where it stopped. Rows of the
+    instant itself are taken again only if more of them have come; merging a
+    row twice changes nothing.
     """
+    spark = tables.access_log.sparkSession
+    arrived = F.unix_micros("received_at")
+    ledger = _ledger(spark, target)
+    merged = max(((r["upto"], r["at_upto"]) for r in ledger if r["upto"] is not None), default=None)
+    batch_id = max((r["batch_id"] for r in ledger if r["batch_id"] is not None), default=-1) + 1
     access_log = tables.access_log
-    spark = access_log.sparkSession
-    for batch_id, start, end in arrival_batches(access_log, unit):
+    if merged:
+        access_log = access_log.where(arrived >= merged[0])
+        if tuple(access_log.agg(F.max(arrived), F.count("*")).first()) == merged:
+            return read_requests(spark, target)
+    for _, start, end in arrival_batches(access_log, unit):
         rows = access_log.where(F.col("received_at") >= F.lit(start))
         if end is not None:
             rows = rows.where(F.col("received_at") < F.lit(end))
-        merge_batch(rows, tables.log_files, batch_id, target)
+        upto, n = rows.groupBy(arrived.alias("upto")).count().orderBy(F.desc("upto")).first()
+        merge_batch(rows, tables.log_files, batch_id, target, upto, n)
+        batch_id += 1
     return read_requests(spark, target)
 
 

@@ -88,7 +88,7 @@ PEAK_HOUR_BY_COUNTRY_SQL = P + """
 SELECT h.country, h.hour_of_day, h.requests, h.requests / t.total * 100 AS pct
 FROM (SELECT *, row_number() OVER (PARTITION BY country ORDER BY requests DESC, hour_of_day) AS r
       FROM (SELECT country, hour_of_day, count(*) AS requests
-            FROM tagged WHERE hour_of_day IS NOT NULL GROUP BY country, hour_of_day)) h
+            FROM tagged WHERE hour_of_day BETWEEN 0 AND 23 GROUP BY country, hour_of_day)) h
 JOIN country_totals t USING (country)
 WHERE h.r = 1
 """

@@ -73,6 +73,7 @@ def report_tables(cells: DataFrame, countries: DataFrame, k: int = ranking.DEFAU
     grid = activity.cell_grid(in_country, busiest.select("country", "host"), days).select(*key, "requests")
     return {
         "requests_by_country": by_country,
+        "unique_hosts_by_country": unique,
         "hosts_by_country": hosts,
         "share_breakdown": shares,
         "activity_grid": grid,
@@ -114,7 +115,7 @@ def run_country_report(tables: LogTables, out: str, k: int = ranking.DEFAULT_K)
     cells = storage.materialize(activity_cells(tables.access_log, tables.country_suffixes))
     try:
         reports = report_tables(cells, tables.country_suffixes, k)
-        for name in ("requests_by_country", "hosts_by_country", "share_breakdown", "activity_grid"):
+        for name in ("requests_by_country", "unique_hosts_by_country", "hosts_by_country", "share_breakdown", "activity_grid"):
             storage.write_table(reports[name], os.path.join(out, name))
         storage.write_table(summary(reports, k), os.path.join(out, "summary"))
     finally:

@@ -12,6 +12,7 @@ same tables instead of appending twice.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark import StorageLevel
@@ -63,16 +64,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     check_replaceable(df.sparkSession, path)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
 def job_folder(spark: SparkSession, job: str, folder: str) -> str:
-    """Default output folder of ``job`` run over the input ``folder``."""
+    """Default output folder of ``job`` run over the input ``folder``; inputs of
+    the same name in different places have different ones."""
     name = os.path.basename(os.path.normpath(folder)) or "log"
-    return default_folder(spark, job, name)
+    return default_folder(spark, job, f"{name}-{hashlib.sha256(os.path.normpath(folder).encode()).hexdigest()[:16]}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -14,19 +14,23 @@ counts form a table with one row per block.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hostlens.sources.tables import spread_coarse_scan
-
 _GLOB_CHARS = re.compile(r"[*?\[{]")
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
-def _base_folder(path: str) -> str:
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in the file system that it belongs to."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(target) and fs.getFileStatus(target).isDirectory()
+
+
+def _base_folder(path: str, is_folder: bool) -> str:
     """The folder that ``file_name`` values are relative to: the part before
     the first glob character for a pattern, the containing folder for a
     single file, and the path itself for a folder."""
@@ -34,7 +38,7 @@ def _base_folder(path: str) -> str:
     for i, part in enumerate(parts):
         if _GLOB_CHARS.search(part):
             return "/".join(parts[:i]) or "/"
-    if os.path.isfile(re.sub(_SCHEME, "", path)):
+    if not is_folder:
         return "/".join(parts[:-1]) or "/"
     return path.rstrip("/")
 
@@ -48,13 +52,14 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     :func:`hostlens.operators.parse.parse_lines` turns them into requests.
     """
     reader = spark.read.option("lineSep", "\n")
-    local = re.sub(_SCHEME, "", path)
-    if os.path.isdir(local) and not _GLOB_CHARS.search(path):
+    is_folder = not _GLOB_CHARS.search(path) and _is_folder(spark, path)
+    if is_folder:
         reader = reader.option("recursiveFileLookup", "true")
-    base = re.sub(_SCHEME, "", _base_folder(path)).rstrip("/") + "/"
+    base = re.sub(_SCHEME, "", _base_folder(path, is_folder)).rstrip("/") + "/"
     lines = reader.text(path).select(
         "value",
-        F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "").alias("_path"),
+        # The path is percent-encoded; a plus sign in it stands for itself.
+        F.url_decode(F.replace(F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, ""), F.lit("+"), F.lit("%2B"))).alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
@@ -69,10 +74,8 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     relative = F.when(
         F.startswith(F.col("_path"), F.lit(base)), F.substring(F.col("_path"), len(base) + 1, 1 << 30)
     ).otherwise(F.col("_path"))
-    rows = numbered.select(
+    return numbered.select(
         relative.alias("file_name"),
         (F.col("_row") - F.col("_first") + F.col("_before") + F.lit(1)).alias("line_no"),
         "value",
     )
-    # A gzip file is one task to read; spread its lines before any parsing.
-    return spread_coarse_scan(rows, ("file_name", "line_no"))
