@@ -24,6 +24,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +88,7 @@ def suffixes(docs: DataFrame, depth: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(WHITE_SPACE, lower=False)
         for batch in batches:
+            batch = batch.filter(pc.greater(pc.list_value_length(batch.column(2)), 0))
             ids, known, found = batch.column(0).to_numpy(), batch.column(2), []
             for row, to, data, bounds in slices(batch.column(1)):
                 words = hasher(data, bounds)
@@ -140,7 +142,9 @@ def without_repeats(docs: DataFrame, depth: int = 20) -> DataFrame:
     lead = leaders(docs.where("doc_id is not null"), depth)
     repeated = lead.groupBy("leader").agg(F.sum("n").alias("n")).where("n > 1").select("leader")
     own = lead.join(repeated, "leader").groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
-    found = suffixes(docs.join(own.hint("shuffle_hash"), "doc_id"), depth)
+    # A left join like the last one, so that both read one shuffle of the texts.
+    led = docs.join(own.hint("shuffle_hash"), "doc_id", "left").withColumn("leaders", F.coalesce("leaders", F.array().cast("array<bigint>")))
+    found = suffixes(led, depth)
     marks = found.selectExpr(
         "doc_id", "start", "length",
         "rank() over (partition by node, node_b, if(length > 0, doc_id, null), if(length > 0, start, null) order by doc_id, start) as place",
