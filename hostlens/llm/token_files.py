@@ -7,11 +7,12 @@ high planes hold few distinct values, and each plane is compressed with
 zstandard. Planes of zeros alone are left out.
 
 The container is Parquet, so that Spark's own writer commits whole shards on
-any shared store and a lost task is simply written again:
+any shared store and a lost task is simply written again. The folder ``chunks``
+holds two kinds of rows:
 
-* ``chunks``: ``shard, chunk, n_ids, planes``
-* ``index``: ``shard, doc_id, first, n_tokens`` - where each document's ids lie
-* ``shards``: ``shard, start`` - ids before each shard
+* a chunk: ``shard, chunk, n_ids, planes``
+* an index entry: ``shard, first, doc_ids, lengths`` - documents in a row, their
+  numbers of ids, and the place of the first in the shard
 """
 
 from __future__ import annotations
