@@ -101,7 +101,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, documents, shard = [], [], None
 
-        def ready(ended: bool) -> Iterator[pa.RecordBatch]:
+        def ready() -> Iterator[pa.RecordBatch]:
             nonlocal ids
             if not documents:
                 return
@@ -123,7 +123,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     documents += zip(r["doc_ids"], starts.tolist(), r["lengths"], strict=True)
                 else:
                     ids.append(from_planes(r["planes"], r["n_ids"]))
-                    yield from ready(False)
+                # A document can begin inside a chunk that came before its index entry.
+                yield from ready()
 
     ordered = rows.repartition("shard").sortWithinPartitions("shard", F.coalesce("first", F.col("chunk") * CHUNK), F.col("chunk").isNotNull())
     return ordered.mapInArrow(run, "shard int, doc_id long, start long, n_tokens long, ids binary").join(F.broadcast(shards), "shard").select(

@@ -159,6 +159,23 @@ def test_token_files_round_trip(spark, docs, texts, monkeypatch):
     assert len(found) == len(texts)
 
 
+def test_token_files_with_many_chunks_and_index_entries(spark, monkeypatch):
+    """Documents that begin inside a shard's last chunk come back too."""
+    monkeypatch.setattr(token_files, "CHUNK", 64)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        rows = spark.createDataFrame([(i, "word " * (i % 40) + "end") for i in range(300)], "doc_id long, text string")
+        folder = new_folder(spark, "test")
+        token_files.write_token_files(rows, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        found = sorted(token_files.read_token_files(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert [r.doc_id for r in found] == list(range(300))
+    assert [r.start for r in found] == [0, *np.cumsum([r.n_tokens for r in found])[:-1].tolist()]
+    assert all(len(r.ids) == 4 * r.n_tokens for r in found)
+
+
 def test_languages_of_unseen_texts(spark, nothing):
     pick, rows = random.Random(2), []
     for i in range(200):
