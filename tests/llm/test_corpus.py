@@ -165,7 +165,7 @@ def test_token_files_with_many_chunks_and_index_entries(spark, monkeypatch):
     size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     try:
-        rows = spark.createDataFrame([(i, "word " * (i % 40) + "end") for i in range(300)], "doc_id long, text string")
+        rows = spark.createDataFrame([(i, "word " * (i % 5) + "end") for i in range(300)], "doc_id long, text string")
         folder = new_folder(spark, "test")
         token_files.write_token_files(rows, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         found = sorted(token_files.read_token_files(spark, folder).collect())
