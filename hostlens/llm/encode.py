@@ -2,9 +2,9 @@
 
 Texts repeat most of their words, so each task keeps the ids of the words it
 has met and gives the tokenizer only the new ones. That is exact wherever a
-single space always separates two tokens' texts, which holds for tokenizers
-that split at spaces before they merge. A text with two white-space characters
-in a row is encoded in one piece.
+single space or line feed always separates two tokens' texts, which holds for
+tokenizers that split there before they merge. A text with two white-space
+characters in a row is encoded in one piece.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from collections.abc import Sequence
 import numpy as np
 
 #: Words kept before a task starts its collection anew.
-MAX_WORDS = 600_000
-_DOUBLE_SPACE = re.compile(r"\s\s")
+MAX_WORDS = 1_200_000
+#: Texts that are encoded in one piece: white space in a row or at the end, or the mark that separates words here.
+_WHOLE = re.compile(r"\s\s|\s\Z|\0")
 _encoders: dict[str, TextEncoder] = {}
 
 
@@ -72,12 +73,12 @@ class TextEncoder:
             self.forget()
         numbers, whole = [], {}
         for i, text in enumerate(texts):
-            if not text or _DOUBLE_SPACE.search(text) or text[-1].isspace():
+            if not text or _WHOLE.search(text):
                 whole[i] = np.array([*(self.raw([text])[0] if text else []), self.end], np.uint32)
                 numbers.append(np.empty(0, np.int64))
                 continue
-            head, *rest = text.split(" ")
-            numbers.append(np.fromiter(map(self.numbers.__getitem__, [head, *(" " + word for word in rest)]), np.int64, len(rest) + 1))
+            words = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+            numbers.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
         self.learn()
         out = []
         for i, words in enumerate(numbers):
