@@ -163,7 +163,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, miss: flo
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     sketches = store(sketch(docs, size), "sketches")
     digest = ["n_shingles", "set_a", "set_b"]
-    classes = sketches.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("class_id"))
+    # stored, so that the join below can split the rows of a large class
+    classes = store(sketches.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("class_id")), "classes")
     members = store(
         sketches.drop("signature").join(classes, digest, "left")
         .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")),
