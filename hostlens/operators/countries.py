@@ -1,11 +1,9 @@
 """Requests grouped into countries by host suffix (question A and B).
 
 A country is a case-sensitive host suffix such as ``.de``, dot included.
-``country_suffixes`` is a small dimension table; when it is small (checked,
-see :data:`MAX_INLINE_SUFFIXES`) it is turned into one ``CASE`` expression, so
-tagging a request with its country is a projection with no join at all. A
-larger map falls back to an equi-join on the host's tail of each suffix
-length.
+``country_suffixes`` is a fixed map with a row per country, which does not grow
+with the log. It is turned into one ``CASE`` expression, so tagging a request
+with its country is a projection with no join at all.
 """
 
 from __future__ import annotations
@@ -15,19 +13,10 @@ from pyspark.sql import functions as F
 
 from hostlens.functions import fields
 
-# Largest suffix map written into a CASE expression; beyond it, a join.
-MAX_INLINE_SUFFIXES = 256
-
 # Columns of a tagged request row.
 COUNTRY_REQUEST_COLUMNS = ("file_id", "line_no", "host", "country", "day_of_month", "hour_of_day")
 
 
-def _suffix_rows(countries: DataFrame, column: str) -> list | None:
-    """The (country, value) rows of the map if it is small enough to inline."""
-    rows = countries.select("country", "suffix", column).limit(MAX_INLINE_SUFFIXES + 1).collect()
-    return rows if len(rows) <= MAX_INLINE_SUFFIXES else None
-
-
 def suffix_case(host: Column, rows: list, column: str = "country") -> Column:
     """``CASE WHEN host ends with suffix THEN <column> ... END`` over ``rows``."""
     expr = None
@@ -43,10 +32,8 @@ def with_country(requests: DataFrame, countries: DataFrame, host: str = "host")
 
     No suffix ends with another, so the country is unique.
     """
-    rows = _suffix_rows(countries, "country")
-    if rows is not None:
-        return requests.withColumn("country", suffix_case(F.col(host), rows))
-    return requests.join(_host_countries(requests, countries, host), host, "left")
+    rows = countries.select("country", "suffix").collect()  # one row per country
+    return requests.withColumn("country", suffix_case(F.col(host), rows))
 
 
 def tag_country(requests: DataFrame, countries: DataFrame, host: str = "host") -> DataFrame:
@@ -54,28 +41,6 @@ def tag_country(requests: DataFrame, countries: DataFrame, host: str = "host") -
     return with_country(requests, countries, host).where(F.col("country").isNotNull())
 
 
-def _host_countries(requests: DataFrame, countries: DataFrame, host: str) -> DataFrame:
-    """``(host, country)`` for every distinct matching host, for suffix maps
-    too large to inline.
-
-    Each distinct host is paired with its tail for each distinct suffix
-    length (a handful of lengths) and joined on equality; Spark picks the
-    join strategy from the measured size of the map. Joining this back on
-    the host is skew-safe under adaptive execution, which splits a hot
-    host's partition.
-    """
-    lengths = [
-        r[0]
-        for r in countries.select(F.length("suffix").alias("n")).distinct().collect()
-        if r[0]
-    ]
-    tails = F.array(*[F.right(F.col(host), F.lit(n)) for n in sorted(lengths)])
-    hosts = requests.select(host).distinct()
-    keyed = hosts.withColumn("_tail", F.explode(F.array_distinct(tails)))
-    suffixes = countries.select(F.col("suffix").alias("_tail"), "country")
-    return keyed.join(suffixes, "_tail").select(host, "country")
-
-
 def country_requests(requests: DataFrame, countries: DataFrame) -> DataFrame:
     """Requests from a country host, tagged with the country."""
     tagged = tag_country(requests.select("file_id", "line_no", "host", "day_of_month", "hour_of_day"), countries)

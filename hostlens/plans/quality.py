@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.operators import validation
 from hostlens.plans import common
+from hostlens.sources import storage
 
 
-def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+def find_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines that are not strict Common Log Format, with the reason."""
     return validation.malformed_deliveries(common.tables(spark, folder).access_log)
 
 
+def malformed_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Write :func:`find_malformed_lines` to the table folder ``quarantine``
+    for review and return that table. The request table keeps these lines."""
+    rows = find_malformed_lines(spark, folder)
+    quarantine = quarantine or storage.job_folder(spark, "malformed_lines", folder)
+    storage.write_table(rows, quarantine)
+    return spark.read.schema(rows.schema).parquet(quarantine)
+
+
 def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per log file: deliveries, rows, repeats, lines and changed lines."""
     t = common.tables(spark, folder)

@@ -34,6 +34,14 @@ def test_ingest_writes_requests_and_quarantine(spark, tmp_path, name):
     assert sorted(tuple(r) for r in again.collect()) == first
 
 
+def test_malformed_lines_are_written_to_a_quarantine_table(spark, tmp_path):
+    folder, target = sample_folder("sf0.001"), str(tmp_path / "quarantine")
+    returned = quality.malformed_lines(spark, folder, target)
+    _same(returned, quality.find_malformed_lines(spark, folder))
+    _same(spark.read.parquet(target), returned)
+    assert returned.count() > 0
+
+
 def test_ingest_checks_input_types(spark, tmp_path):
     t = load_tables(spark, sample_folder("sf0.001"))
     bad = t.access_log.withColumn("line_no", F.col("line_no").cast("string"))

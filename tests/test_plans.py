@@ -18,7 +18,7 @@ BATCH_QUERIES = [
     activity.activity_matrix,
     profiles.country_day_hour_rollup,
     profiles.host_active_days,
-    quality.malformed_lines,
+    quality.find_malformed_lines,
     quality.delivery_audit,
     estimates.approx_unique_hosts_by_country,
     parsing.log_profile,

@@ -106,10 +106,10 @@ def test_suffix_rule_is_exact(spark):
     }
 
 
-def test_large_suffix_map_uses_join(spark, monkeypatch):
-    monkeypatch.setattr(countries, "MAX_INLINE_SUFFIXES", 1)
+def test_long_suffix_map(spark):
     lines = [clf_line(h) for h in ("a.de", "b.co.uk", "c.uk", "d.sg")]
     rows = [("Germany", ".de", "German"), ("Britain", ".co.uk", "British"), ("Singapore", ".sg", "Singapore")]
+    rows = [(f"Land {i}", f".l{i}x", "Land") for i in range(300)] + rows
     _, tagged, _, _ = _reports(spark, lines, rows)
     assert {(r.host, r.country) for r in tagged.collect()} == {
         ("a.de", "Germany"), ("b.co.uk", "Britain"), ("d.sg", "Singapore")
