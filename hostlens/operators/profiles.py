@@ -7,12 +7,10 @@ shuffled once at most and hot hosts or countries never gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions import fields
-from hostlens.operators import activity
-from hostlens.operators.countries import per_country
 from hostlens.operators.ranking import country_totals, percent, top_k
 
 
@@ -20,36 +18,38 @@ def _counts(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"))
 
 
+def _profile(tagged: DataFrame, unit: str, first: Column, last: Column) -> DataFrame:
+    """Requests per country and ``unit``, a two-digit number, from ``first`` to
+    ``last`` (0 where none). A country's few counts travel in one map, so the
+    log is read once for the countries and their counts."""
+    cell = F.when(F.col(unit).isNotNull(), F.struct(unit, "requests"))
+    return (
+        _counts(tagged, "country", unit)
+        .groupBy("country")
+        .agg(F.map_from_entries(F.collect_list(cell)).alias("_counts"))
+        .withColumn(unit, F.explode(F.sequence(first, last)))
+        .select("country", unit, F.coalesce(F.try_element_at("_counts", unit), F.lit(0).cast("bigint")).alias("requests"))
+    )
+
+
 def country_hour_profile(tagged: DataFrame) -> DataFrame:
     """Requests per hour of day for each country with requests, all 24 hours
     listed (0 where none); rows with a NULL hour are left out."""
-    totals = _counts(tagged, "country")
-    hours = totals.select("country").withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    hourly = _counts(tagged.where(F.col("hour_of_day").isNotNull()), "country", "hour_of_day")
-    return activity.fill_grid(hours, hourly, ["country", "hour_of_day"]).select(
-        "country", "hour_of_day", "requests"
-    )
+    return _profile(tagged, "hour_of_day", F.lit(0), F.lit(23))
 
 
 def country_day_profile(tagged: DataFrame, days: DataFrame) -> DataFrame:
     """Requests per day of month for each country with requests, over the
     whole log's day range (0 where none)."""
-    lo = days.select("min_day").scalar()
-    hi = days.select("max_day").scalar()
-    totals = _counts(tagged, "country")
-    axis = totals.select("country").withColumn("day_of_month", F.explode(F.sequence(lo, hi)))
-    daily = _counts(tagged.where(F.col("day_of_month").isNotNull()), "country", "day_of_month")
-    return activity.fill_grid(axis, daily, ["country", "day_of_month"]).select(
-        "country", "day_of_month", "requests"
-    )
+    return _profile(tagged, "day_of_month", days.select("min_day").scalar(), days.select("max_day").scalar())
 
 
 def peak_hour_by_country(tagged: DataFrame) -> DataFrame:
     """The busiest hour, 0 to 23, of each country (ties to the smaller hour), its
     requests and their share of the country's requests."""
-    totals = _counts(tagged, "country").withColumnRenamed("requests", "total")
-    hourly = _counts(tagged.where(F.col("hour_of_day").between(0, 23)), "country", "hour_of_day")
-    peak = top_k(hourly, ["country"], [F.desc("requests"), F.asc("hour_of_day")], 1, rank="_r")
+    hourly = _counts(tagged, "country", "hour_of_day")
+    totals = country_totals(hourly)
+    peak = top_k(hourly.where(F.col("hour_of_day").between(0, 23)), ["country"], [F.desc("requests"), F.asc("hour_of_day")], 1, rank="_r")
     return peak.join(totals, "country").select(
         "country", "hour_of_day", "requests", percent(F.col("requests"), F.col("total")).alias("pct")
     )
@@ -74,10 +74,9 @@ def bytes_by_country(tagged: DataFrame, countries: DataFrame) -> DataFrame:
         F.sum(F.col("bytes").cast("bigint")).alias("total_bytes"),
         F.max("bytes").alias("max_bytes"),
     )
-    base = per_country(countries, stats.select("country", "requests"), "requests")
-    return base.join(stats.drop("requests"), "country", "left").select(
+    return countries.select("country").join(stats, "country", "left").select(
         "country",
-        "requests",
+        F.coalesce(F.col("requests"), F.lit(0)).cast("bigint").alias("requests"),
         F.coalesce(F.col("sized_requests"), F.lit(0)).cast("bigint").alias("sized_requests"),
         "total_bytes",
         "max_bytes",

@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,19 +61,24 @@ def approx_bytes_quantiles(tagged: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
-def approx_top_hosts(host_counts: DataFrame, phi: float = 0.01) -> DataFrame:
-    """Hosts that send at least ``phi`` of their country's requests.
+def approx_top_hosts(tagged: DataFrame, phi: float = 0.01) -> DataFrame:
+    """Hosts that send at least ``phi`` of their country's requests, found in
+    one pass by a frequent-items sketch of bounded size per country.
 
-    Counts are exact, so every qualifying host appears with its true count
-    and no host below the threshold does.
+    The sketch never estimates below the true count, so no such host is
+    missed. It is over by at most 0.03% of the country's requests, and exact
+    while a country has fewer hosts than the sketch tracks.
     """
     if not 0.0 < phi <= 1.0:
         raise ValueError(f"phi must lie in (0, 1], got {phi}")
-    totals = host_counts.groupBy("country").agg(F.sum("requests").alias("_total"))
+    tracked = max(10_000, math.ceil(10 / phi))
+    top = F.expr(f"approx_top_k(host, {2 * math.ceil(1 / phi)}, {tracked})")
     return (
-        host_counts.join(totals, "country")
-        .where(F.col("requests") >= F.lit(phi) * F.col("_total"))
-        .select("country", "host", F.col("requests").alias("requests_estimate"))
+        tagged.groupBy("country")
+        .agg(F.count(F.lit(1)).alias("_total"), top.alias("_top"))
+        .select("country", "_total", F.inline("_top").alias("host", "requests_estimate"))
+        .where(F.col("requests_estimate") >= F.lit(phi) * F.col("_total"))
+        .drop("_total")
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostlens.operators import activity, ranking
+from hostlens.operators import activity, countries, parse, ranking
 from hostlens.plans import common, report
 from hostlens.sources import storage
 
@@ -15,12 +15,13 @@ def day_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_host_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """All requests of each country's busiest host."""
-    t = common.tables(spark, folder)
-    tagged = common.tagged(t)
-    busiest = ranking.top_host(common.host_counts(t))
-    rows = activity.top_host_requests(tagged, busiest)
-    return rows.select("file_id", "line_no", "host", "country", "day_of_month", "hour_of_day")
+    """All requests of each country's busiest host. The narrow country
+    requests are kept, since they are read twice: to find the hosts and to
+    pick their requests."""
+    tagged = common.tagged(common.tables(spark, folder))
+    visits = parse.cached_log(tagged.select("file_id", "line_no", "host", "country", "day_of_month", "hour_of_day"))
+    busiest = ranking.top_host(countries.requests_by_host(visits))
+    return activity.top_host_requests(visits, busiest).select(*visits.columns)
 
 
 def activity_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ def approx_bytes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_hosts(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
     """Hosts sending at least phi of their country's requests."""
-    return sketches.approx_top_hosts(common.host_counts(common.tables(spark, folder)), phi)
+    return sketches.approx_top_hosts(common.tagged(common.tables(spark, folder)), phi)
 
 
 def sample_log_lines(
@@ -54,7 +54,8 @@ def sampled_requests_by_country(
 
 P = common.PARSED_CTE
 
-# Exact heavy hitters at the default phi: what approx_top_hosts returns.
+# Exact heavy hitters at the default phi: what approx_top_hosts returns while
+# a country has fewer hosts than its sketch tracks.
 APPROX_TOP_HOSTS_SQL = P + """
 SELECT h.country, h.host, h.requests AS requests_estimate
 FROM host_counts h JOIN country_totals t USING (country)

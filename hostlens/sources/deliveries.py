@@ -5,10 +5,10 @@ line with a later ``received_at`` and an earlier one can stop short or cut its
 last line. Some rows are exact repeats. The log is therefore one row per
 ``(file_id, line_no)``, taken from that line's latest delivery.
 
-The reduction is a single aggregation keyed by the line identity. Spark
-combines repeats map-side before the shuffle, so even a line repeated a huge
-number of times costs one row per map task, and no key is skewed: a line has
-only as many rows as it has deliveries.
+The reduction is a single aggregation keyed by the line identity, after one
+shuffle on it. No key is skewed: a line has only as many rows as it has
+deliveries. For the same reason combining before the shuffle would gain
+nothing, and it would sort the log once more.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ def latest_per_line(
     shuffle, which is why callers parse first and reduce second.
     """
     others = [c for c in rows.columns if c not in key and c != order]
+    rows = rows.repartition(*key)
     aggs = [F.max(order).alias(order)] + [F.max_by(c, order).alias(c) for c in others]
     return rows.groupBy(*key).agg(*aggs).select(*rows.columns)
 

@@ -63,24 +63,6 @@ def require_columns(df: DataFrame, expected: dict[str, str], table: str) -> Data
     return df
 
 
-def spread_coarse_scan(df: DataFrame, key: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
-    """Spread a scan with fewer input splits than the cluster has cores.
-
-    Parsing log lines is CPU work per row, so a log that arrives as a few
-    large files (a Parquet file with one row group, a gzip text file) would
-    otherwise be parsed by one task while the other cores wait. Such a scan
-    is spread over all cores first, hashed on the line identity: the
-    latest-delivery reduction that follows is keyed by that identity, so it
-    reuses this partitioning and the raw rows are shuffled once in all.
-    A scan that already has at least one split per core is left as it is,
-    so at scale nothing is added and the reduction combines map-side.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *key)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
@@ -95,12 +77,16 @@ class LogTables:
     country_suffixes: DataFrame
 
 
-def load_tables(spark: SparkSession, folder: str) -> LogTables:
-    """Read and check the three input tables of ``folder``."""
+def load_tables(spark: SparkSession, folder: str, spread: int | None = None) -> LogTables:
+    """Read and check the three input tables of ``folder``.
+
+    ``spread`` deals the log's raw rows out to that many tasks before anything
+    else. Set it for a log in a few files that Spark cannot split, which would
+    otherwise be parsed by as few tasks; it costs a shuffle of the text.
+    """
+    access_log = require_columns(read_table(spark, folder, "access_log"), ACCESS_LOG_COLUMNS, "access_log")
     return LogTables(
-        access_log=spread_coarse_scan(
-            require_columns(read_table(spark, folder, "access_log"), ACCESS_LOG_COLUMNS, "access_log")
-        ),
+        access_log=access_log.repartition(spread) if spread else access_log,
         log_files=require_columns(
             read_table(spark, folder, "log_files"), LOG_FILES_COLUMNS, "log_files"
         ),

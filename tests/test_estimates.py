@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from hostlens.operators import sketches
 from hostlens.plans import estimates, traffic, common
 from hostlens.sources import deliveries
 from tests.conftest import sample_folder
@@ -71,6 +72,18 @@ def test_heavy_hitters(spark):
             assert abs(got[(r.country, r.host)] - r.requests) <= 0.001 * totals[r.country]
 
 
+def test_top_hosts_stay_within_bounds_beyond_the_sketch_size(spark):
+    """40,000 rare hosts, more than the sketch tracks, and hosts around the threshold."""
+    heavy = {"a.de": 9_000, "b.de": 2_100, "c.de": 1_300, "d.de": 1_000}
+    rows = spark.range(80_000).selectExpr("'Germany' AS country", "concat('h', id % 40000, '.de') AS host")
+    for host, n in heavy.items():
+        rows = rows.union(spark.range(n).selectExpr("'Germany'", f"'{host}'"))
+    total = 80_000 + sum(heavy.values())
+    got = {r.host: r.requests_estimate for r in sketches.approx_top_hosts(rows, 0.02).collect()}
+    assert set(got) == {"a.de", "b.de"}
+    assert all(abs(n - heavy[host]) <= 0.001 * total for host, n in got.items())
+
+
 def test_sample_size_and_reproducibility(spark):
     t = common.tables(spark, FOLDER)
     n = deliveries.current_log_lines(t.access_log).count()

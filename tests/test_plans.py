@@ -67,13 +67,26 @@ def test_latest_delivery_shuffle_carries_parsed_fields_not_text(spark):
     plan = _plan(traffic.requests_by_host(spark, FOLDER))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(file_id" in line]
     assert exchanges
+    assert all("value" not in line for line in exchanges)
     agg = [line for line in plan.splitlines() if "partial_max_by" in line]
     assert agg and all("max_by(value" not in line and "max_by(host" in line for line in agg)
 
 
+def test_latest_delivery_takes_one_shuffle_and_one_sort(spark):
+    plan = _plan(parsing.parse_log(spark, FOLDER)).split("== Initial Plan ==")[0]
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1, plan
+
+
 @pytest.mark.parametrize(
     "fn",
-    [rankings.share_breakdown, rankings.host_share_of_country, profiles.status_by_country, profiles.bytes_by_country],
+    [
+        rankings.share_breakdown,
+        rankings.host_share_of_country,
+        profiles.status_by_country,
+        profiles.bytes_by_country,
+        profiles.country_hour_profile,
+        profiles.peak_hour_by_country,
+    ],
     ids=lambda f: f.__name__,
 )
 def test_multi_branch_reports_scan_the_log_once(spark, fn):
