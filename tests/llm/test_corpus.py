@@ -242,3 +242,18 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         "a/LICENSE": ("MIT", None), "a/x/LICENSE.txt": ("Apache-2.0", None), "a/x/y/code.txt": ("Apache-2.0", "a/x/"),
         "a/code.txt": ("MIT", "a/"), "b/code.txt": (None, None), "a/x/own.txt": ("CC-BY-NC-4.0", None), None: (None, None),
     }
+
+
+def test_licence_texts_and_headers_are_recognised(spark):
+    """Whole texts, headers over several lines, and notices with ordinary words around them; the names are made up."""
+    texts = dict(licenses.TEXTS)
+    header = "/*\n * Copyright 2020 Ann Example\n *\n" + "\n".join(f" * {x}" for x in texts["BSD-3-Clause"].split("\n")[3:]) + "\n */\nint main() { return 0; }\n" * 30
+    gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 2 of the License, or\n# (at your option) any later version.\nimport os\n"
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2021 Ann Example\n\n{text}") for name, text in texts.items()]
+    rows += [("MIT/code.c", "int x;"), ("c.c", header), ("p.py", gnu), ("s.rs", "// SPDX-License-Identifier: Apache-2.0\nfn main() {}")]
+    rows += [("more.txt", "Licensed under the Apache License, Version 2.0, see the file in the project root.")]
+    rows += [(f"plain/{i}", "See the file in the root of the project.\nThe limit is in the file.\nA permit has no license to submit.") for i in range(300)]
+    found = {r.path: r.license for r in licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {name: found[f"{name}/LICENSE"] for name in texts} == {name: name for name in texts}
+    assert [found[p] for p in ("MIT/code.c", "c.c", "p.py", "s.rs", "more.txt")] == ["MIT", "BSD-3-Clause", "GPL-2.0", "Apache-2.0", "Apache-2.0"]
+    assert {found[f"plain/{i}"] for i in range(300)} == {None}
