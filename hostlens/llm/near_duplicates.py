@@ -14,8 +14,8 @@ pruning of their signatures, and an exact check of the survivors.
 A bucket of many copies is not expanded into all its pairs. First every member
 is compared with the bucket's smallest id, the hub, and the links found are
 joined into components. A member that is still outside its hub's component is
-then compared with all of that component, block by block, so that no link
-between two components is lost.
+then compared with all of that component, block of outsiders by block of
+members, so that no link between two components is lost.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from hostlens.llm.words import WHITE_SPACE, WordHasher, mix, slices, windows
 BANDS, ROWS = 25, 5
 #: Signature values compared between two looks at the posterior.
 BATCH = 25
-#: Documents of a component that one task compares with its outsiders.
+#: Documents in a block; a component's members and outsiders are both cut into blocks of about this size.
 BLOCK = 2000
 
 
@@ -199,20 +199,32 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, miss: flo
     ).withColumn("kept", F.expr("doc_id = component_id"))
 
 
+def block_pairs(outside: DataFrame, grouped: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+    """``cell, doc_id`` of the outsiders and of the documents they are compared with.
+
+    Each outsider meets each document of its component, other outsiders
+    included, in one cell, and a cell holds about ``block`` documents a side."""
+    met = grouped.join(outside.select("component").distinct(), "component", "left_semi").select("doc_id", "component").union(outside)
+    count = lambda rows, name: rows.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias(name))
+    blocks = count(outside, "rows").join(count(met, "columns"), "component")
+    own = lambda name: F.pmod(F.xxhash64("doc_id"), F.col(name)).cast("int")
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    cell = F.xxhash64("component", "row", "column").alias("cell")
+    asked = outside.join(blocks, "component").withColumn("row", own("rows")).withColumn("column", every("columns"))
+    met = met.join(blocks, "component").withColumn("column", own("columns")).withColumn("row", every("rows"))
+    return asked.select(cell, "doc_id"), met.select(cell, "doc_id")
+
+
 def links_between(outside: DataFrame, grouped: DataFrame, content: DataFrame, size: int, percent: int, miss: float) -> DataFrame:
     """Links ``a, b`` of each document in ``outside(doc_id, component)`` with
     the component's members in ``grouped`` and with its other outsiders.
 
-    Both sides meet in blocks of about ``BLOCK`` members. A large component is
-    cut into several blocks, and only its few outsiders are repeated for each."""
+    Both sides meet in blocks, so a task's memory does not grow with the component."""
     looks = least_matches(percent / 100, miss)
-    met = grouped.join(outside.select("component").distinct(), "component", "left_semi").select("doc_id", "component").union(outside)
-    blocks = met.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    met = met.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    asked = outside.join(blocks, "component").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    asked, met = block_pairs(outside, grouped, BLOCK)
     shards = max(1, met.count() // BLOCK)
-    side = lambda rows: rows.withColumn("shard", F.pmod(F.xxhash64("component", "block"), F.lit(shards))).join(content, "doc_id").select(
-        *(F.col(c).alias(c) for c in ("shard", "component", "block", "doc_id", "signature", "text"))
+    side = lambda rows: rows.withColumn("shard", F.pmod("cell", F.lit(shards))).join(content, "doc_id").select(
+        *(F.col(c).alias(c) for c in ("shard", "cell", "doc_id", "signature", "text"))
     )
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -220,7 +232,7 @@ def links_between(outside: DataFrame, grouped: DataFrame, content: DataFrame, si
         sides = []
         for table in (left, right):
             n = table.num_rows
-            place = table.column("component").to_numpy().astype(np.uint64) * np.uint64(1 << 20) + table.column("block").to_numpy().astype(np.uint64)
+            place = table.column("cell").to_numpy()
             signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(n, -1)
             sets = [s for chunk in table.column("text").chunks for s in shingle_sets(chunk, size)]
             sides.append((place, signature, sets, table.column("doc_id").to_numpy()))

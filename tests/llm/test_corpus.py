@@ -257,3 +257,14 @@ def test_licence_texts_and_headers_are_recognised(spark):
     assert {name: found[f"{name}/LICENSE"] for name in texts} == {name: name for name in texts}
     assert [found[p] for p in ("MIT/code.c", "c.c", "p.py", "s.rs", "more.txt")] == ["MIT", "BSD-3-Clause", "GPL-2.0", "Apache-2.0", "Apache-2.0"]
     assert {found[f"plain/{i}"] for i in range(300)} == {None}
+
+
+def test_outsiders_of_a_component_are_cut_into_blocks(spark):
+    """No cell holds much more than a block on either side, and each outsider meets each document once."""
+    outside = spark.range(1000, 1900).selectExpr("id as doc_id", "1L as component")
+    grouped = spark.range(0, 300).selectExpr("id as doc_id", "1L as component")
+    asked, met = near_duplicates.block_pairs(outside, grouped, 100)
+    for side in (asked, met):
+        assert max(r["count"] for r in side.groupBy("cell").count().collect()) < 200
+    pairs = asked.join(met.withColumnRenamed("doc_id", "other"), "cell")
+    assert pairs.count() == pairs.distinct().count() == 900 * 1200
