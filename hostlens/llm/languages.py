@@ -10,6 +10,7 @@ cross-entropy per character.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,8 +32,16 @@ UNKNOWN = "und"
 
 @lru_cache(1)
 def _characters() -> np.ndarray:
-    """For each 16-bit character its lower case if it is a letter, else a space."""
-    return np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 32 for i in range(1 << 16)], np.uint16)
+    """For each code point the 16-bit code of its lower case if it is a letter, else a space.
+
+    Letters beyond 16 bits get hashed codes in the range of the surrogates and
+    of private use, which holds no letters."""
+    codes = np.full(sys.maxunicode + 1, 32, np.uint16)
+    for i in range(len(codes)):
+        if (c := chr(i)).isalpha():
+            low = ord(c.lower()[0])
+            codes[i] = low if low < 1 << 16 else 0xD800 + low * 0x9E3779B1 % (1 << 32) * 0x2100 // (1 << 32)
+    return codes
 
 
 def character_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +49,7 @@ def character_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     character, its first ones reaching back into spaces; without letters it has none."""
     codes = [np.frombuffer((t or "").encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
     text = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
-    letters = _characters()[(np.concatenate(codes) if codes else np.empty(0, np.uint32)) & np.uint32(0xFFFF)]
+    letters = _characters()[np.concatenate(codes) if codes else np.empty(0, np.uint32)]
     new = np.ones(len(text), bool)
     new[1:] = text[1:] != text[:-1]
     space = letters == 32

@@ -268,3 +268,10 @@ def test_outsiders_of_a_component_are_cut_into_blocks(spark):
         assert max(r["count"] for r in side.groupBy("cell").count().collect()) < 200
     pairs = asked.join(met.withColumnRenamed("doc_id", "other"), "cell")
     assert pairs.count() == pairs.distinct().count() == 900 * 1200
+
+
+def test_letters_beyond_sixteen_bits():
+    """Emoji are no letters, Adlam has letters in two cases."""
+    keys, first = languages.character_runs(["\U0001F914 \U0001F970", "\U0001E900\U0001E901", "\U0001E922\U0001E923"])
+    assert np.diff(first).tolist() == [0, 2, 2]
+    assert keys[:2].tolist() == keys[2:].tolist() and keys[0] != keys[1]
