@@ -24,17 +24,27 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents selected by their importance weights."""
+    """Documents selected by their importance weights.
+
+    A document without an id gets a hash of its text as id, here and in all later stages."""
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64(F.lit("text"), "text")))
     return _keep(docs, select_by_quality(docs, read(spark, folder, "labels")).where("selected"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, and one row of each id.
+
+    Of rows that share an id the one with the first text in order stays, null texts last."""
+    others = F.struct(*(c for c in docs.columns if c != "doc_id"))
+    rows = docs.groupBy("doc_id").agg(F.min_by(others, F.struct(F.col("text").isNull(), "text")).alias("row"))
+    docs = store(rows.select("doc_id", "row.*").select(*docs.columns), "documents")
     return _keep(docs, near_duplicates(docs).where("kept"))
 
 
 def repeated_passages_removed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that an earlier one holds; texts of nothing else go."""
+    """Documents without the passages that an earlier one holds; texts of nothing else go.
+
+    Ids are unique here, so each text meets its own row only."""
     cut = without_repeats(docs).where("n_removed < n_words or n_words = 0").select(F.col("doc_id").alias("id"), F.col("text").alias("cut"))
     rest = docs.drop("text", "n_chars").join(cut, F.col("doc_id") == F.col("id"))
     return rest.withColumn("text", F.col("cut")).withColumn("n_chars", F.length("cut").cast("long")).select(*docs.columns)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hostlens.llm import contamination, embeddings, encode, languages, licenses, near_duplicates, packing, quality, repeats, token_files, toxicity
 from hostlens.llm.tables import new_folder
 
@@ -275,3 +276,21 @@ def test_letters_beyond_sixteen_bits():
     keys, first = languages.character_runs(["\U0001F914 \U0001F970", "\U0001E900\U0001E901", "\U0001E922\U0001E923"])
     assert np.diff(first).tolist() == [0, 2, 2]
     assert keys[:2].tolist() == keys[2:].tolist() and keys[0] != keys[1]
+
+
+def test_pipeline_keeps_one_row_of_each_id_and_texts_without_one(spark):
+    """The texts are made up."""
+    pick = random.Random(8)
+    text = lambda: " ".join(f"w{pick.randrange(500)}" for _ in range(60))
+    rows = [(i, text(), "en", "web", 1) for i in range(20)]
+    rows += [rows[5]] * 3 + [(6, None, "en", "web", 1), (None, text(), "en", "web", 1), (None, None, "en", "web", 1)]
+    folder = new_folder(spark, "test")
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    found = {}
+    for r in corpus_pipeline.run(spark, folder).collect():
+        found.setdefault(r.doc_id, []).append(r.length)
+    assert set(range(20)) < set(found) and len(found) == 22 and None not in found
+    assert all(len(lengths) == 1 for lengths in found.values())
+    assert sum(lengths == [1] for lengths in found.values()) == 1  # only the null text is empty
