@@ -21,7 +21,7 @@ from hostlens.llm.tables import read, store
 from hostlens.llm.words import NOT_ALPHANUMERIC, WordHasher, slices
 
 #: Independent foldings of a sketch; a term's count is at most the least of its places.
-FOLDINGS = 2
+FOLDINGS = 3
 #: Places of a folding for each distinct term, at least.
 PLACES = 4
 #: Bits of the term hash that choose the place in one folding.
