@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hostlens.llm.tables import read, store
 
 #: Documents of one range of keys, on average.
-RANGE_ROWS = 50_000
+RANGE_ROWS = 5_000
 #: Weights of sources that have no own ones, in code-point order of their names, repeating.
 WEIGHTS = (5, 2, 1)
 
