@@ -71,15 +71,12 @@ def parse_log(access_log: DataFrame) -> DataFrame:
     return parse_deliveries(access_log).select("file_id", "line_no", *REQUEST_FIELDS)
 
 
-def cached_log(requests: DataFrame) -> DataFrame:
-    """The request table computed once for several reports.
+def cached_log(access_log: DataFrame) -> storage.KeptTable:
+    """The request table, parsed once for all reports of a run.
 
-    Checkpointed to the shared checkpoint folder when the session has one
-    (it survives lost executors and cuts the lineage), else kept in memory
-    and on disk. Select the columns the reports need first: the narrower the
-    table, the cheaper it is to keep.
-    """
-    return storage.materialize(requests)
+    Use it in a ``with`` block that makes the reports from the rows it gives; the
+    kept files are deleted at its end."""
+    return storage.KeptTable(parse_log(access_log), "requests")
 
 
 def host_visits(requests: DataFrame) -> DataFrame:

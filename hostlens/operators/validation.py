@@ -247,6 +247,3 @@ def out_of_period_lines(requests: DataFrame, log_files: DataFrame) -> DataFrame:
     return joined.where(before | after).select(
         "file_id", "line_no", "line_time", "period_start", "period_end", secs.cast("bigint").alias("offset_seconds")
     )
-
-
-

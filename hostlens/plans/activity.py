@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostlens.operators import activity, countries, parse, ranking
+from hostlens.operators import activity, countries, ranking
 from hostlens.plans import common, report
 from hostlens.sources import storage
 
@@ -19,7 +19,7 @@ def top_host_requests(spark: SparkSession, folder: str) -> DataFrame:
     requests are kept, since they are read twice: to find the hosts and to
     pick their requests."""
     tagged = common.tagged(common.tables(spark, folder))
-    visits = parse.cached_log(tagged.select("file_id", "line_no", "host", "country", "day_of_month", "hour_of_day"))
+    visits = storage.materialize(tagged.select("file_id", "line_no", "host", "country", "day_of_month", "hour_of_day"))
     busiest = ranking.top_host(countries.requests_by_host(visits))
     return activity.top_host_requests(visits, busiest).select(*visits.columns)
 

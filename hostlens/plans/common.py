@@ -85,3 +85,18 @@ day_bounds AS (
   SELECT min(day_of_month) AS min_day, max(day_of_month) AS max_day FROM parsed
 )
 """
+
+# The parsed requests with their time on the server's clock and as an instant.
+TIMED_CTE = PARSED_CTE + """
+, clocks AS (
+  SELECT *, CASE WHEN regexp_full_match(substring(ts_text, 1, 20),
+                   '[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 AND substring(ts_text, 8, 4) <> '0000'
+            THEN try_strptime(substring(ts_text, 1, 20), '%d/%b/%Y:%H:%M:%S') END AS local_time,
+         CASE WHEN regexp_full_match(substring(ts_text, 21, 6), ' [+-][0-9]{4}')
+            THEN to_seconds((CASE WHEN substring(ts_text, 22, 1) = '-' THEN -60 ELSE 60 END)
+                 * (60 * CAST(substring(ts_text, 23, 2) AS INTEGER) + CAST(substring(ts_text, 25, 2) AS INTEGER))) END AS zone
+  FROM parsed
+),
+timed AS (SELECT *, local_time - zone AS utc_time FROM clocks)
+"""

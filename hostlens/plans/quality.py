@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostlens.operators import validation
+from hostlens.operators import completeness, validation
 from hostlens.plans import common
 from hostlens.sources import storage
 
@@ -35,6 +35,12 @@ def late_deliveries(spark: SparkSession, folder: str, max_lag_hours: float = 24.
     return validation.late_deliveries(t.access_log, t.log_files, max_lag_hours)
 
 
+def report_completeness(spark: SparkSession, folder: str, wait_hours: float = 24.0) -> DataFrame:
+    """How complete each country's daily requests were when they fell due."""
+    t = common.tables(spark, folder)
+    return completeness.report_completeness(t.access_log, t.country_suffixes, wait_hours)
+
+
 def out_of_period_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose logged time lies outside their file's period."""
     t = common.tables(spark, folder)
@@ -108,3 +114,26 @@ SELECT t.file_id, t.line_no, t.line_time, l.period_start, l.period_end,
 FROM timed t JOIN log_files l USING (file_id)
 WHERE t.line_time IS NOT NULL AND (t.line_time < l.period_start OR t.line_time >= l.period_end)
 """
+
+# Every delivered text of a line, not only its latest.
+EVERY_VERSION_CTE = common.TIMED_CTE.replace("PARTITION BY file_id, line_no ORDER BY", "PARTITION BY file_id, line_no, received_at ORDER BY")
+
+REPORT_COMPLETENESS_SQL = EVERY_VERSION_CTE + """
+, versions AS (
+  SELECT host, local_time, received_at, lead(received_at) OVER (PARTITION BY file_id, line_no ORDER BY received_at) AS replaced_at
+  FROM timed
+),
+dated AS (
+  SELECT country, CAST(local_time AS DATE) AS log_date, received_at, replaced_at,
+         (date_trunc('day', local_time) + INTERVAL 48 HOUR) AT TIME ZONE 'UTC' AS due_at
+  FROM versions JOIN country_suffixes c ON ends_with(host, c.suffix) WHERE local_time IS NOT NULL
+),
+counts AS (
+  SELECT country, log_date, due_at,
+         count(*) FILTER (WHERE received_at <= due_at AND (replaced_at IS NULL OR replaced_at > due_at)) AS due_requests,
+         count(*) FILTER (WHERE replaced_at IS NULL) AS final_requests
+  FROM dated GROUP BY country, log_date, due_at
+)
+SELECT *, CASE WHEN final_requests > 0 THEN due_requests / final_requests * 100 END AS pct
+FROM counts WHERE due_requests > 0 OR final_requests > 0
+"""

@@ -38,10 +38,14 @@ SUMMARY_COLUMNS = (
 
 
 def activity_cells(access_log: DataFrame, countries: DataFrame) -> DataFrame:
+    """:func:`request_cells` of the log."""
+    return request_cells(parse_ops.parse_deliveries(access_log), countries)
+
+
+def request_cells(requests: DataFrame, countries: DataFrame) -> DataFrame:
     """Requests per (country, host, day, hour); country and host are NULL
     for requests from no country."""
-    requests = parse_ops.parse_deliveries(access_log).select("host", "day_of_month", "hour_of_day")
-    keyed = country_ops.with_country(requests, countries).select(
+    keyed = country_ops.with_country(requests.select("host", "day_of_month", "hour_of_day"), countries).select(
         "country",
         F.when(F.col("country").isNotNull(), F.col("host")).alias("host"),
         "day_of_month",
@@ -111,10 +115,15 @@ def summary(reports: dict[str, DataFrame], k: int = ranking.DEFAULT_K) -> DataFr
 def run_country_report(tables: LogTables, out: str, k: int = ranking.DEFAULT_K) -> DataFrame:
     """Answer the four country questions, write each report under ``out``
     and return the summary (one row per country, read back as written)."""
-    spark = tables.access_log.sparkSession
-    cells = storage.materialize(activity_cells(tables.access_log, tables.country_suffixes))
+    return write_country_reports(parse_ops.parse_deliveries(tables.access_log), tables.country_suffixes, out, k)
+
+
+def write_country_reports(requests: DataFrame, countries: DataFrame, out: str, k: int = ranking.DEFAULT_K) -> DataFrame:
+    """:func:`run_country_report` from parsed requests, such as those of a kept table."""
+    spark = requests.sparkSession
+    cells = storage.materialize(request_cells(requests, countries))
     try:
-        reports = report_tables(cells, tables.country_suffixes, k)
+        reports = report_tables(cells, countries, k)
         for name in ("requests_by_country", "unique_hosts_by_country", "hosts_by_country", "share_breakdown", "activity_grid"):
             storage.write_table(reports[name], os.path.join(out, name))
         storage.write_table(summary(reports, k), os.path.join(out, "summary"))

@@ -38,6 +38,20 @@ def latest_per_line(
     return rows.groupBy(*key).agg(*aggs).select(*rows.columns)
 
 
+def latest_wanted(rows: DataFrame, wanted: Column) -> DataFrame:
+    """:func:`latest_per_line` of ``rows``, only where ``wanted`` holds for that
+    latest row.
+
+    Rows that are not wanted cross the shuffle with their key and time alone, to
+    show that an earlier, wanted delivery no longer counts. ``rows`` should have
+    no more columns than the caller needs.
+    """
+    fields = [c for c in rows.columns if c not in (*LINE_KEY, "received_at")]
+    packed = rows.select(*LINE_KEY, "received_at", F.when(wanted, F.struct(*fields)).alias("fields"))
+    latest = latest_per_line(packed).where(F.col("fields").isNotNull())
+    return latest.select(*LINE_KEY, "received_at", "fields.*")
+
+
 def current_log_lines(access_log: DataFrame) -> DataFrame:
     """The log: one row per line of each file, from its latest delivery.
 

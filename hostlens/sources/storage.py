@@ -8,12 +8,16 @@ folder.
 
 Writes replace their target (``mode("overwrite")``), so a rerun gives the
 same tables instead of appending twice.
+
+A table that several reports of one run share is kept for as long as they need it
+(:class:`KeptTable`) and then deleted.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +46,54 @@ def _looks_like_table(name: str) -> bool:
     return name.startswith(("part-", "_", ".")) or "=" in name
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as its object."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the folder ``path``, which this application wrote, deleted when it ends."""
+    fs, target = _file_system(spark, path)
+    fs.deleteOnExit(target)
+
+
+class KeptTable:
+    """A table computed once for several uses and deleted after them.
+
+    It is written to a new folder of the shared root, so it outlives lost executors and
+    carries no lineage. Leaving the ``with`` block, or :meth:`release`, deletes its
+    files; at the latest they go when the application ends::
+
+        with KeptTable(requests, "requests") as rows:
+            first_report(rows).write.parquet(...)
+            second_report(rows).write.parquet(...)
+    """
+
+    def __init__(self, df: DataFrame, name: str):
+        self._spark = df.sparkSession
+        self.path = default_folder(self._spark, "kept", f"{name}-{uuid.uuid4().hex}")
+        df.write.parquet(self.path)
+        delete_at_exit(self._spark, self.path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self.path)
+
+    def release(self) -> None:
+        """Delete the table's files; ``rows`` can't be read any more."""
+        fs, target = _file_system(self._spark, self.path)
+        fs.delete(target, True)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to replace ``path`` unless it is absent, empty, or holds only
     what a table write leaves (part files, ``_``/``.`` markers and
     ``key=value`` partition folders), so a rerun never deletes other data."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    target = hadoop.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, target = _file_system(spark, path)
     if not fs.exists(target):
         return
     if fs.isFile(target):

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("access_log", "log_files", "country_suffixes")
+TABLES = ("access_log", "log_files", "country_suffixes", "later_log")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

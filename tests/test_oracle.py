@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from hostlens.plans import activity, estimates, ingest, parsing, profiles, quality, rankings, report, traffic
+from hostlens.plans import activity, browsing, estimates, ingest, parsing, profiles, quality, rankings, report, retention, sharing, traffic
 from tests.compare import assert_same
 from tests.conftest import sample_folder
 
-MODULES = (parsing, traffic, rankings, activity, profiles, quality, estimates, ingest, report)
+MODULES = (parsing, traffic, rankings, activity, profiles, quality, estimates, ingest, report, browsing, retention, sharing)
 WRITES = {"access_log_ingest", "incremental_log_merge", "country_activity_report", "write_report"}
 
 

@@ -139,13 +139,6 @@ def test_running_rank_spans_partitions(spark):
         assert abs(r.cum_pct - run / totals[r.country] * 100) < 1e-9
 
 
-def test_cached_log_keeps_rows(spark):
-    lines = [clf_line("a.x.de"), clf_line("b.x.ca", hour=5), "", None]
-    requests = parse.parse_log(deliveries(spark, lines))
-    cached = parse.cached_log(requests)
-    assert sorted(map(tuple, cached.collect()), key=repr) == sorted(map(tuple, requests.collect()), key=repr)
-
-
 def test_host_sessions_match_brute_force(spark):
     import datetime as dt
     import random
