@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions import fields
+from hostlens.operators.parse import parse_lines
+from hostlens.sources.deliveries import latest_wanted
 
 # Columns of a tagged request row.
 COUNTRY_REQUEST_COLUMNS = ("file_id", "line_no", "host", "country", "day_of_month", "hour_of_day")
@@ -47,9 +49,13 @@ def country_requests(requests: DataFrame, countries: DataFrame) -> DataFrame:
     return tagged.select(*COUNTRY_REQUEST_COLUMNS)
 
 
-def host_requests(requests: DataFrame, host_name: str) -> DataFrame:
-    """All requests of one host, matched exactly (case and spaces count)."""
-    return requests.where(F.col("host") == F.lit(host_name))
+def host_requests(access_log: DataFrame, host_name: str) -> DataFrame:
+    """All requests of one host, matched exactly (case and spaces count).
+
+    Only lines that name the host in some delivery carry their fields through the
+    shuffle that picks the latest one."""
+    rows = parse_lines(access_log.select("file_id", "line_no", "received_at", "value"))
+    return latest_wanted(rows, F.col("host") == F.lit(host_name)).drop("received_at")
 
 
 def requests_by_host(tagged: DataFrame) -> DataFrame:

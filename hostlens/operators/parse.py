@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hostlens.functions import fields
 from hostlens.sources import storage
-from hostlens.sources.deliveries import latest_per_line
+from hostlens.sources.deliveries import LINE_KEY, latest_per_line
 
 REQUEST_FIELDS = (
     "host",
@@ -85,10 +85,11 @@ def host_visits(requests: DataFrame) -> DataFrame:
     return requests.select("file_id", "line_no", "host", "day_of_month", "hour_of_day")
 
 
-def head_rows(requests: DataFrame, n: int = 20) -> DataFrame:
+def head_rows(access_log: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` requests in file and line order.
 
-    Planned as a top-n (``TakeOrderedAndProject``): each task keeps only its
-    own first ``n`` rows, so nothing is fully sorted.
-    """
-    return requests.orderBy("file_id", "line_no").limit(n)
+    The ``n`` lines are found by their keys alone; then only their deliveries are
+    parsed, so no other text is read into the job or shuffled."""
+    first = access_log.select(*LINE_KEY).distinct().orderBy(*LINE_KEY).limit(n)
+    rows = access_log.join(F.broadcast(first), list(LINE_KEY), "left_semi")  # n rows
+    return parse_log(rows).orderBy(*LINE_KEY)

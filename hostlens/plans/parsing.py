@@ -68,7 +68,7 @@ def host_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 def head_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first n requests in file and line order."""
-    return parse_ops.head_rows(parse_log(spark, folder), n)
+    return parse_ops.head_rows(common.tables(spark, folder).access_log, n)
 
 
 def log_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,7 +153,7 @@ def write_share_report(report: DataFrame, out: str, fmt: str = "parquet") -> Dat
     storage.write_report(report.select(*SHARE_REPORT_COLUMNS), out, fmt)
     reader = report.sparkSession.read.schema(SHARE_REPORT_SCHEMA).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**storage.CSV_OPTIONS)
     return reader.load(out).select(*SHARE_REPORT_COLUMNS)
 
 

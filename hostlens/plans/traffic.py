@@ -19,11 +19,7 @@ def country_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_requests(spark: SparkSession, folder: str, host_name: str = DEFAULT_HOST) -> DataFrame:
     """All requests of one named host."""
-    from hostlens.operators.parse import REQUEST_FIELDS
-
-    t = common.tables(spark, folder)
-    rows = common.requests(t).select("file_id", "line_no", *REQUEST_FIELDS)
-    return country_ops.host_requests(rows, host_name)
+    return country_ops.host_requests(common.tables(spark, folder).access_log, host_name)
 
 
 def requests_by_country(spark: SparkSession, folder: str) -> DataFrame:

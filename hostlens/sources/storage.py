@@ -23,6 +23,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Reads CSV tables as they were written, line ends and quotes inside values included.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "lineSep": "\n"}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder for written tables."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -109,7 +113,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     check_replaceable(df.sparkSession, path)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        writer = writer.options(**CSV_OPTIONS, quoteAll="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -204,3 +204,18 @@ def test_top_paths_by_host_match_brute_force(spark):
     for row, want in zip(rows, sorted(expected)):
         assert row[:7] == want[:7]
         assert abs(row[7] - want[7]) < 1e-9
+
+
+def test_requests_of_one_host_and_first_rows(spark):
+    """A line's latest delivery alone decides whose request it is."""
+    import datetime as dt
+
+    later = dt.datetime(2025, 7, 21)
+    log = deliveries(spark, [clf_line("a.de"), clf_line("b.de"), clf_line("a.de ", 2), clf_line("a.de", 3), None], file_id=2)
+    log = log.union(deliveries(spark, [clf_line("b.de"), clf_line("a.de", 4)], file_id=2, received_at=later)).union(deliveries(spark, [clf_line("c.de")] * 2, file_id=9))
+    rows = countries.host_requests(log.union(log), "a.de").collect()
+    assert sorted((r.file_id, r.line_no, r.host, r.day_of_month) for r in rows) == [(2, 2, "a.de", 4), (2, 4, "a.de", 3)]
+    assert tuple(rows[0].asDict()) == ("file_id", "line_no", *parse.REQUEST_FIELDS)
+    first = parse.head_rows(log.union(log), 6)
+    assert [(r.file_id, r.line_no, r.host) for r in first.collect()] == [(2, 1, "b.de"), (2, 2, "a.de"), (2, 3, "a.de "), (2, 4, "a.de"), (2, 5, ""), (9, 1, "c.de")]
+    assert parse.head_rows(log, 100).count() == 7 and parse.head_rows(log.where("false")).count() == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 
-from hostlens.plans import ingest
+from hostlens.plans import ingest, report
 from hostlens.sources import storage
 from hostlens.sources.tables import LogTables
 from hostlens.sources.text_logs import read_log
@@ -54,6 +54,15 @@ def test_csv_keeps_white_space(spark, tmp_path):
     assert spark.read.option("header", "true").csv(str(tmp_path / "csv")).first().host == " a.x.de "
 
 
+def test_csv_gives_back_every_host(spark, tmp_path):
+    """Hosts made up for the test: they hold what separates rows, fields and quoted text."""
+    hosts = ["a\rb.de", "a\nb.de", "a\r\nb.de", 'a"b.de', '"', "a,b.de", "a\\b.de", "\\", " .de ", "\t.de", "", "#.de", "ü.de", "null"]
+    rows = [(i + 1, h, 5, 12.5 / 7, f"{h} - 1.79 %", i, "Germany") for i, h in enumerate(hosts)]
+    table = spark.createDataFrame(rows, report.SHARE_REPORT_SCHEMA)
+    back = report.write_share_report(table, str(tmp_path / "csv"), "csv")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, table.select(*report.SHARE_REPORT_COLUMNS).collect()))
+
+
 def test_read_log_asks_the_file_system_of_the_path(spark, tmp_path):
     (tmp_path / "in" / "web 1").mkdir(parents=True)
     (tmp_path / "in" / "top+.log").write_text("one\ntwo\n")
