@@ -33,7 +33,7 @@ from hostlens.operators import parse as parse_ops
 from hostlens.plans import common
 from hostlens.operators.validation import with_line_problem
 from hostlens.sources import storage
-from hostlens.sources.deliveries import latest_per_line
+from hostlens.sources.deliveries import LINE_KEY, latest_per_line
 from hostlens.sources.tables import (
     ACCESS_LOG_COLUMNS,
     LOG_FILES_COLUMNS,
@@ -102,6 +102,10 @@ def _batches_path(target: str) -> str:
     return os.path.join(target, "batches")
 
 
+def _quarantine_path(target: str) -> str:
+    return os.path.join(target, "quarantined")
+
+
 def _ledger_path(target: str) -> str:
     return os.path.join(target, "_merged")
 
@@ -149,8 +153,10 @@ def merge_batch(
     spark = deliveries.sparkSession
     if batch_id in merged_batches(spark, target):
         return False
-    staged = staged_lines(deliveries, log_files)
-    storage.write_table(staged, os.path.join(_batches_path(target), f"batch_id={batch_id}"))
+    written = os.path.join(_batches_path(target), f"batch_id={batch_id}")
+    storage.write_table(staged_lines(deliveries, log_files), written)
+    bad = spark.read.parquet(written).where(F.col("reason").isNotNull()).select(*LINE_KEY, "received_at", "bad_value", "reason")
+    storage.write_table(bad, os.path.join(_quarantine_path(target), f"batch_id={batch_id}"))
     _record(spark, target, batch_id=batch_id, upto=upto, at_upto=at_upto)
     return True
 
@@ -171,7 +177,8 @@ def compact(spark: SparkSession, target: str) -> int:
     return base_id
 
 
-def _merged_rows(spark: SparkSession, target: str) -> DataFrame:
+def _stored_rows(spark: SparkSession, target: str) -> DataFrame:
+    """Every row that may be the latest of its line: the newest base and the batches after it."""
     ledger = _ledger(spark, target)
     done = {r["batch_id"] for r in ledger if r["batch_id"] is not None}
     bases = [r for r in ledger if r["base_id"] is not None]
@@ -186,7 +193,11 @@ def _merged_rows(spark: SparkSession, target: str) -> DataFrame:
     rows = parts[0]
     for more in parts[1:]:
         rows = rows.unionByName(more)
-    return latest_per_line(rows)
+    return rows
+
+
+def _merged_rows(spark: SparkSession, target: str) -> DataFrame:
+    return latest_per_line(_stored_rows(spark, target))
 
 
 def read_requests(spark: SparkSession, target: str) -> DataFrame:
@@ -196,8 +207,20 @@ def read_requests(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    """Malformed lines, each judged by its latest delivery."""
-    return quarantine_rows(_merged_rows(spark, target))
+    """Malformed lines, each judged by its latest delivery.
+
+    The quarantine table names the lines that ever were malformed. Only for those
+    the arrival times of the request table are looked up, to leave out the ones that
+    a later delivery made whole."""
+    done = sorted(merged_batches(spark, target))
+    schema = "file_id bigint, line_no bigint, received_at timestamp, bad_value string, reason string, batch_id bigint"
+    if not done:
+        return quarantine_rows(spark.createDataFrame([], schema))
+    rows = spark.read.schema(schema).parquet(_quarantine_path(target)).where(F.col("batch_id").isin(done)).drop("batch_id")
+    held = latest_per_line(rows)
+    arrivals = _stored_rows(spark, target).select(*LINE_KEY, "received_at").join(held.select(*LINE_KEY), list(LINE_KEY), "left_semi")
+    newest = arrivals.groupBy(*LINE_KEY).agg(F.max("received_at").alias("received_at"))
+    return quarantine_rows(held.join(newest, [*LINE_KEY, "received_at"], "left_semi"))
 
 
 def arrival_batches(access_log: DataFrame, unit: str = "week") -> list[tuple[int, object, object]]:

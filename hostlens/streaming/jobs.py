@@ -194,7 +194,7 @@ def start_ingest(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Merge every micro-batch into the request table at ``target`` by line
-    identity; malformed lines go to its quarantine view.
+    identity, and send malformed lines to its quarantine table.
 
     Read the results with :func:`hostlens.plans.ingest.read_requests` and
     :func:`hostlens.plans.ingest.read_quarantine`.
