@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from hostlens.llm.components import connected_components
 from hostlens.llm.tables import read, store
 
-#: Filters that a vector passes: those with the largest products.
-FILTERS = 32
+#: Filters that a vector passes in a table of up to ``FEW`` vectors: those with the largest products.
+#: Directions grow with the table and their caps shrink, so the filters grow by this power of it.
+FILTERS, FEW, GROWTH = 32, 50_000, 0.11
 #: Vectors of one filter that a task compares at once.
 BLOCK = 1500
 
@@ -36,20 +37,26 @@ def _codes(dimension: int, codes: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return rotation, *(h / np.maximum(np.linalg.norm(h, axis=1, keepdims=True), 1e-12) for h in halves)
 
 
-def cap_filters(vectors: np.ndarray, codes: int) -> np.ndarray:
-    """The ``FILTERS`` closest filter directions of each unit vector, ascending."""
+def filter_sizes(n: int) -> tuple[int, int]:
+    """(short codes per half, filters per vector) for a table of ``n`` vectors."""
+    codes = max(32, 1 << math.ceil(math.log2(math.sqrt(FILTERS * max(n, 1) / 16))))
+    return codes, round(FILTERS * max(1.0, n / FEW) ** GROWTH)
+
+
+def cap_filters(vectors: np.ndarray, codes: int, filters: int = FILTERS) -> np.ndarray:
+    """The ``filters`` closest filter directions of each unit vector, ascending."""
     rotation, left, right = _codes(vectors.shape[1], codes)
     turned = vectors @ rotation
     half = vectors.shape[1] // 2
     a, b = turned[:, :half] @ left.T, turned[:, half:] @ right.T
-    n = min(FILTERS, codes)  # the best n pairs lie among the best n of each half
+    n = min(filters, codes)  # the best n pairs lie among the best n of each half
     best_a, best_b = np.argpartition(-a, n - 1, 1)[:, :n], np.argpartition(-b, n - 1, 1)[:, :n]
     total = (np.take_along_axis(a, best_a, 1)[:, :, None] + np.take_along_axis(b, best_b, 1)[:, None, :]).reshape(len(a), -1)
     top = np.argpartition(-total, n - 1, 1)[:, :n]
     return np.sort(np.take_along_axis(best_a, top // n, 1) * codes + np.take_along_axis(best_b, top % n, 1), 1)
 
 
-def filtered(vectors: DataFrame, codes: int) -> DataFrame:
+def filtered(vectors: DataFrame, codes: int, filters: int) -> DataFrame:
     """``label, size, filter, vec_id, vector, filters``: a row per vector and
     filter; ``vector`` is of length one in double precision, ``size`` its dimension."""
 
@@ -58,13 +65,13 @@ def filtered(vectors: DataFrame, codes: int) -> DataFrame:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
                 rows = [np.array(v, float) if v is not None and None not in v else np.empty(0) for v in batch.column(2).to_pylist()]
-                sizes = np.array([len(v) if len(v) > 1 and np.isfinite(v).all() and v.any() else 0 for v in rows])
+                sizes = np.array([len(v) if np.isfinite(v).all() and v.any() else 0 for v in rows])
                 for size in set(sizes) - {0}:
                     some = np.flatnonzero(sizes == size)
-                    unit = np.array([rows[i] for i in some])
+                    unit = np.array([np.append(rows[i], np.zeros(int(size == 1))) for i in some])  # both halves need a component
                     unit /= np.abs(unit).max(1, keepdims=True)
                     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                    caps = cap_filters(unit, codes)
+                    caps = cap_filters(unit, codes, filters)
                     each = np.repeat(np.arange(len(some)), caps.shape[1])
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(1).take(pa.array(some[each])), pa.array(np.full(len(each), size), pa.int32()), pa.array(caps.ravel()), batch.column(0).take(pa.array(some[each])),
@@ -131,16 +138,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     is at least ``threshold``. Vectors that are null, zero or hold null or
     non-finite components link with nothing. Rows that repeat an id share that
     id's result. At the default threshold a pair shares no filter, and so is
-    missed, in well under one of a hundred cases."""
+    missed, in well under one of a hundred cases, in tables of up to a billion vectors."""
     n = vectors.count()
-    codes = max(32, 1 << math.ceil(math.log2(math.sqrt(FILTERS * max(n, 1) / 16))))
+    codes, filters = filter_sizes(n)
     cell = F.xxhash64("label", "size", "filter")
-    rows = filtered(vectors.dropDuplicates(["vec_id"]), codes).withColumn("cell", cell)
+    rows = filtered(vectors.dropDuplicates(["vec_id"]), codes, filters).withColumn("cell", cell)
     rows = store(rows, "caps")
     sizes = rows.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     rows = rows.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).withColumn("p", F.least("block", "other")).withColumn("q", F.greatest("block", "other"))
-    found = store(compare_blocks(rows, threshold, max(8, n * FILTERS // 20_000)), "vector-links")
+    found = store(compare_blocks(rows, threshold, max(8, n * filters // 20_000)), "vector-links")
     links = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("tied").alias("b"))).withColumnRenamed("id", "vec_id")
     return vectors.select("vec_id").join(links, "vec_id", "left").join(groups, "vec_id", "left").select(

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostlens.sources.storage import default_folder
+from hostlens.sources.storage import default_folder, delete_at_exit
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -24,9 +24,9 @@ def store(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` once to a new shared folder and read it back.
 
     The result has no lineage: losing an executor loses none of it, and each
-    use reads only the columns it needs. The folder stays until the cluster's
-    own clean-up of its shared folder.
+    use reads only the columns it needs. The folder is deleted when the application ends.
     """
     path = new_folder(df.sparkSession, name)
     df.write.option("compression", compression).parquet(path)
+    delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -233,6 +233,23 @@ def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     assert all(n[r[0]] == 0 for r in odd) and len(found) == 246
 
 
+@pytest.mark.parametrize("n", [50_000, 100_000_000])
+def test_near_vectors_share_a_filter_at_every_table_size(n):
+    random_ = np.random.default_rng(5)
+    one, side = random_.normal(size=(2, 500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    side -= (one * side).sum(1, keepdims=True) * one
+    near = 0.93 * one + (1 - 0.93**2) ** 0.5 * side / np.linalg.norm(side, axis=1, keepdims=True)
+    caps = [embeddings.cap_filters(v, *embeddings.filter_sizes(n)) for v in (one, near)]
+    assert sum(len(np.intersect1d(a, b)) > 0 for a, b in zip(*caps, strict=True)) >= 495
+
+
+def test_vectors_of_one_component(spark):
+    rows = [(1, [0.5], 0), (2, [2.0], 0), (3, [-1.0], 0), (4, [0.0], 0), (5, [0.5, 0.0], 0)]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4), 5: (0, 5)}
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/x/LICENSE.txt", "text\nLicensed under the Apache License, Version 2.0."),
