@@ -86,6 +86,26 @@ def broken_pages(access_log: DataFrame) -> DataFrame:
     return pages.where("failures > 0").withColumn("still_broken", broken)
 
 
+def site_sections(tagged: DataFrame) -> DataFrame:
+    """Requests, hosts and bytes of each folder of the site per country, subfolders
+    included.
+
+    Requests are counted per host and innermost folder first, and only those counts
+    are added to the folders around it."""
+    page = F.substring_index(page_of(F.col("request")), "?", 1)
+    inner = F.left(page, F.length(page) - F.length(F.substring_index(page, "/", -1)))
+    asked = tagged.select("country", "host", inner.alias("inner"), "bytes").where(F.startswith(page, F.lit("/")))
+    by_host = asked.groupBy("country", "host", "inner").agg(F.count("*").alias("requests"), F.sum("bytes").alias("known_bytes"))
+    around = F.explode(F.sequence(F.lit(1), F.size(F.split("inner", "/")) - 1))
+    folders = by_host.withColumn("depth", around).withColumn("folder", F.expr("concat(substring_index(inner, '/', depth), '/')"))
+    hosts = folders.groupBy("country", "folder", "host").agg(F.sum("requests").alias("requests"), F.sum("known_bytes").alias("known_bytes"))
+    sections = hosts.groupBy("country", "folder").agg(
+        F.sum("requests").alias("requests"), F.count("*").alias("unique_hosts"), F.coalesce(F.sum("known_bytes"), F.lit(0)).alias("known_bytes")
+    )
+    whole = sections.where("folder = '/'").select("country", F.col("requests").alias("all"))  # one row per country
+    return sections.join(whole, "country").withColumn("pct", percent(F.col("requests"), F.col("all"))).drop("all")
+
+
 def server_seconds(access_log: DataFrame, log_files: DataFrame) -> DataFrame:
     """``server, second, n``: lines per server and second of its own clock."""
     rows = parse_lines(access_log.select("file_id", "line_no", "received_at", "value"))

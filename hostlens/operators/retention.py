@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostlens.operators import countries as country_ops
 from hostlens.operators import timeline
 from hostlens.operators.ranking import DEFAULT_K, percent, running_rank, top_k
 
@@ -70,6 +71,62 @@ def retention_summary(hosts: DataFrame, countries: DataFrame, k: int = DEFAULT_K
     )
 
 
+#: Days that a visit counts for, with the column that counts the hosts.
+SPANS = {"day_hosts": 1, "week_hosts": 7, "month_hosts": 30}
+
+
+def visit_days(requests: DataFrame, countries: DataFrame) -> DataFrame:
+    """``country, host, date`` of every date with a request; country and host are
+    NULL for the requests of no country."""
+    date = timeline.log_date(timeline.local_seconds(F.col("ts_text")))
+    rows = country_ops.with_country(requests.select("host", date.alias("date")).where("date is not null"), countries)
+    return rows.select("country", F.when(F.col("country").isNotNull(), F.col("host")).alias("host"), "date").distinct()
+
+
+def active_visitors(days: DataFrame, countries: DataFrame) -> DataFrame:
+    """Distinct hosts of each country per date, in the 7 and in the 30 days up to it,
+    for every date in ``days`` (see :func:`visit_days`).
+
+    A host enters a count on the date of a visit and leaves it when the visit is too
+    old, unless it comes again first. Entries and exits per date are added up from the
+    log's start, so no visit is copied to the dates it counts for."""
+    again = F.lead("date").over(Window.partitionBy(*VISITOR).orderBy("date"))
+    visits = days.where("country is not null").withColumn("again", again)
+    moves = [F.struct("date", *(F.lit(1).alias(c) for c in SPANS))]
+    for name, span in SPANS.items():
+        out = F.least(F.date_add("date", span), "again").alias("date")
+        moves.append(F.struct(out, *(F.lit(-1 if c == name else 0).alias(c) for c in SPANS)))
+    changes = visits.select("country", F.inline(F.array(*moves)))
+    names = [F.lit(r.country) for r in countries.select("country").collect()]  # one row per country
+    axis = days.select("date").distinct().select(F.explode(F.array(*names)).alias("country"), "date", F.lit(True).alias("shown"))
+    changes = changes.unionByName(axis, allowMissingColumns=True).groupBy("country", "date").agg(
+        F.max("shown").alias("shown"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in SPANS)
+    )
+    upto = Window.partitionBy("country").orderBy("date")  # a row per date
+    counts = changes.select("country", "date", "shown", *(F.sum(c).over(upto).alias(c) for c in SPANS)).where("shown")
+    return counts.select("country", F.col("date").alias("log_date"), *SPANS, percent(F.col("day_hosts"), F.col("month_hosts")).alias("day_pct"))
+
+
+def return_after_errors(tagged: DataFrame, after: DataFrame, countries: DataFrame) -> DataFrame:
+    """Whether hosts that met errors came back less often than equally busy ones that met none.
+
+    ``after`` holds the requests per host of the next period. Hosts are equally busy
+    if their requests lie between the same powers of two; hosts with errors that
+    have no such peer in their country are left out."""
+    hosts = tagged.groupBy(*VISITOR).agg(F.count("*").alias("requests"), F.coalesce(F.max(F.col("status").between(400, 599)), F.lit(False)).alias("met"))
+    known = hosts.join(after.select(*VISITOR, F.lit(1).alias("came")), VISITOR, "left").fillna(0, ["came"])
+    levels = known.groupBy("country", F.length(F.bin("requests")).alias("level")).agg(
+        F.count_if("met").alias("hosts"),
+        F.count_if(F.col("met") & (F.col("came") == 1)).alias("returned"),
+        F.avg(F.when(~F.col("met"), F.col("came"))).alias("usual"),
+    )
+    compared = levels.where("usual is not null").groupBy("country").agg(
+        F.sum("hosts").alias("hosts"), F.sum("returned").alias("returned"), F.sum(F.col("hosts") * F.col("usual")).alias("expected")
+    )
+    rows = countries.select("country").join(compared, "country", "left").fillna(0, ["hosts", "returned", "expected"])
+    return rows.select("*", *(percent(F.col(c), F.col("hosts")).alias(f"{c}_pct") for c in ("returned", "expected")))
+
+
 # --- scores of returning ------------------------------------------------------------
 
 #: Weight of the wider group's rate in a narrower group's, as if of so many hosts.

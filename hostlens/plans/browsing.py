@@ -33,6 +33,11 @@ def broken_pages(spark: SparkSession, folder: str) -> DataFrame:
     return browsing.broken_pages(common.tables(spark, folder).access_log)
 
 
+def site_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, hosts and bytes of every folder of the site per country."""
+    return browsing.site_sections(common.tagged(common.tables(spark, folder)))
+
+
 def run_server_silences(tables: LogTables, out: str, min_minutes: int = 60) -> DataFrame:
     """Write the table of silences to ``out``, replacing an earlier one, and return
     the summary per server. The log is read once for both."""
@@ -110,3 +115,18 @@ SELECT l.server, l.lines,
        g.size AS longest_seconds, g.since AS longest_from, g.until AS longest_until
 FROM (SELECT server, count(*) AS lines FROM lines GROUP BY server) l LEFT JOIN longest g USING (server)
 """
+
+SITE_SECTIONS_SQL = common.PARSED_CTE + """
+, pages AS (SELECT country, host, bytes, string_split(string_split(request, ' ')[2], '?')[1] AS page FROM tagged),
+folders AS (
+  SELECT country, host, bytes, page[1:i] AS folder
+  FROM (SELECT *, unnest(range(1, length(page) + 1)) AS i FROM pages WHERE starts_with(page, '/'))
+  WHERE page[i] = '/'
+),
+sections AS (
+  SELECT country, folder, count(*) AS requests, count(DISTINCT host) AS unique_hosts, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS known_bytes
+  FROM folders GROUP BY country, folder
+)
+SELECT s.*, s.requests / r.requests * 100 AS pct
+FROM sections s JOIN sections r ON r.country = s.country AND r.folder = '/'
+"""

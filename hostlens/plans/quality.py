@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostlens.operators import completeness, validation
+from hostlens.operators import anomalies, completeness, validation
 from hostlens.plans import common
 from hostlens.sources import storage
 
@@ -41,6 +41,13 @@ def report_completeness(spark: SparkSession, folder: str, wait_hours: float = 24
     return completeness.report_completeness(t.access_log, t.country_suffixes, wait_hours)
 
 
+def unusual_hours(spark: SparkSession, folder: str, factor: float = 5.0) -> DataFrame:
+    """Hours with far more or fewer requests than usual at that time of day."""
+    t = common.tables(spark, folder)
+    hourly = storage.materialize(anomalies.hourly_requests(common.requests(t), t.country_suffixes))
+    return anomalies.unusual_hours(hourly, t.log_files, t.country_suffixes, factor)
+
+
 def out_of_period_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose logged time lies outside their file's period."""
     t = common.tables(spark, folder)
@@ -137,3 +144,23 @@ counts AS (
 SELECT *, CASE WHEN final_requests > 0 THEN due_requests / final_requests * 100 END AS pct
 FROM counts WHERE due_requests > 0 OR final_requests > 0
 """
+
+UNUSUAL_HOURS_SQL = common.TIMED_CTE + """
+, counts AS (
+  SELECT country, date_trunc('hour', local_time) AS hour, count(*) AS requests
+  FROM timed JOIN country_suffixes c ON ends_with(host, c.suffix) WHERE local_time IS NOT NULL GROUP BY ALL
+),
+hours AS (
+  SELECT log_date, h AS hour_of_day, log_date + to_hours(h) AS hour
+  FROM (SELECT DISTINCT CAST(local_time AS DATE) AS log_date FROM timed WHERE local_time IS NOT NULL), range(24) r(h)
+  WHERE EXISTS (FROM log_files WHERE period_start < log_date + to_hours(h + 1) AND period_end > log_date + to_hours(h))
+),
+cells AS (
+  SELECT country, log_date, CAST(hour_of_day AS INTEGER) AS hour_of_day, coalesce(n.requests, 0) AS requests
+  FROM country_suffixes CROSS JOIN hours LEFT JOIN counts n USING (country, hour)
+),
+usual AS (SELECT *, median(requests) OVER (PARTITION BY country, hour_of_day) AS usual FROM cells),
+spreads AS (SELECT *, median(abs(requests - usual)) OVER (PARTITION BY country, hour_of_day) AS spread FROM usual)
+SELECT country, log_date, hour_of_day, requests, usual, spread
+FROM spreads WHERE abs(requests - usual) > 5 * greatest(spread, 1)
+"""

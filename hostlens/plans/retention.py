@@ -41,6 +41,19 @@ def host_retention_report(spark: SparkSession, folder: str) -> DataFrame:
     return run_host_retention(common.host_counts(t), later_host_counts(spark, folder), t.country_suffixes, out)
 
 
+def active_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts of each country active per day, in the last 7 and in the last 30 days."""
+    t = common.tables(spark, folder)
+    days = storage.materialize(retention.visit_days(common.requests(t), t.country_suffixes))
+    return retention.active_visitors(days, t.country_suffixes)
+
+
+def return_after_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether visitors who met errors returned less often than others."""
+    t = common.tables(spark, folder)
+    return retention.return_after_errors(common.tagged(t), later_host_counts(spark, folder), t.country_suffixes)
+
+
 def run_return_score_check(days: DataFrame, before: DataFrame, after: DataFrame, out: str) -> DataFrame:
     """Write the scored hosts to ``<out>/hosts`` and how well scores and, for comparison,
     request counts tell the returned hosts to ``<out>/quality``; return the hosts."""
@@ -76,7 +89,23 @@ FROM dated JOIN cohorts USING (country, host) JOIN sizes USING (country, cohort_
 GROUP BY country, cohort_date, date
 """
 
-HOST_RETENTION_REPORT_SQL = common.PARSED_CTE + """
+ACTIVE_VISITORS_SQL = common.TIMED_CTE + """
+, axis AS (SELECT DISTINCT CAST(local_time AS DATE) AS log_date FROM timed WHERE local_time IS NOT NULL),
+dated AS (
+  SELECT DISTINCT country, host, CAST(local_time AS DATE) AS date
+  FROM timed JOIN country_suffixes c ON ends_with(host, c.suffix) WHERE local_time IS NOT NULL
+),
+counts AS (
+  SELECT c.country, log_date, count(DISTINCT host) FILTER (WHERE date = log_date) AS day_hosts,
+         count(DISTINCT host) FILTER (WHERE date > log_date - 7) AS week_hosts, count(DISTINCT host) AS month_hosts
+  FROM country_suffixes c CROSS JOIN axis LEFT JOIN dated d ON d.country = c.country AND date BETWEEN log_date - 29 AND log_date
+  GROUP BY c.country, log_date
+)
+SELECT *, CASE WHEN month_hosts > 0 THEN day_hosts / month_hosts * 100 END AS day_pct FROM counts
+"""
+
+# Requests per country host in the later log.
+LATER_CTE = common.PARSED_CTE + """
 , later_lines AS (
   SELECT regexp_extract(coalesce(arg_max(value, received_at), ''), '(?s)^(.*) - -', 1) AS host
   FROM (SELECT file_id, line_no, received_at, coalesce(value, '') AS value FROM later_log) GROUP BY file_id, line_no
@@ -84,8 +113,11 @@ HOST_RETENTION_REPORT_SQL = common.PARSED_CTE + """
 later_counts AS (
   SELECT country, host, count(*) AS requests FROM later_lines JOIN country_suffixes c ON ends_with(host, c.suffix)
   GROUP BY country, host
-),
-hosts AS (
+)
+"""
+
+HOST_RETENTION_REPORT_SQL = LATER_CTE + """
+, hosts AS (
   SELECT country, host, b.requests AS before, a.requests AS after
   FROM host_counts b FULL JOIN later_counts a USING (country, host)
 )
@@ -99,3 +131,19 @@ SELECT c.country, count(before) AS hosts_before, count(after) AS hosts_after,
 FROM country_suffixes c LEFT JOIN hosts h ON h.country = c.country
 GROUP BY c.country
 """
+
+RETURN_AFTER_ERRORS_SQL = LATER_CTE + """
+, hosts AS (
+  SELECT t.country, t.host, floor(log2(count(*))) AS level, coalesce(bool_or(status BETWEEN 400 AND 599), false) AS met,
+         any_value(l.requests) IS NOT NULL AS came
+  FROM tagged t LEFT JOIN later_counts l ON l.country = t.country AND l.host = t.host GROUP BY t.country, t.host
+),
+peers AS (SELECT country, level, avg(CAST(came AS INTEGER)) AS usual FROM hosts WHERE NOT met GROUP BY country, level),
+compared AS (
+  SELECT country, count(*) AS hosts, count(*) FILTER (WHERE came) AS returned, sum(usual) AS expected
+  FROM hosts JOIN peers USING (country, level) WHERE met GROUP BY country
+)
+SELECT c.country, coalesce(hosts, 0) AS hosts, coalesce(returned, 0) AS returned, coalesce(expected, 0) AS expected,
+       returned / hosts * 100 AS returned_pct, expected / hosts * 100 AS expected_pct
+FROM country_suffixes c LEFT JOIN compared USING (country)
+"""

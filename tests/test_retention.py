@@ -30,6 +30,31 @@ def test_cohorts(spark):
     assert sum(r.active_hosts for r in rows if r.day_number == 0) == dated
 
 
+def test_active_visitors_equal_counting_each_span(spark):
+    """July has 31 days and no traffic at all on some."""
+    pick = random.Random(9)
+    visits = [(f"h{pick.randrange(40)}.{pick.choice(['de', 'ca', 'org'])}", pick.choice([1, 2, 5, 6, 13, 20, 28, 31])) for _ in range(150)]
+    requests = parse.parse_log(deliveries(spark, [clf_line(h, d) for h, d in visits]))
+    rows = retention.active_visitors(retention.visit_days(requests, countries_df(spark)), countries_df(spark))
+    found = {(r.country, r.log_date.day): r[2:] for r in rows.collect()}
+    assert len(found) == 3 * len({d for _, d in visits})
+    for (country, day), counts in found.items():
+        suffix = {"Germany": "de", "Canada": "ca", "Singapore": "sg"}[country]
+        spans = [len({h for h, d in visits if h.endswith(suffix) and day - n < d <= day}) for n in (1, 7, 30)]
+        assert counts == (*spans, pytest.approx(spans[0] / spans[2] * 100) if spans[2] else None)
+
+
+def test_return_after_errors(spark):
+    """Hosts with 2 or 3 requests are peers, those with 1 and with 4 are not."""
+    ok, bad = {"status": "200"}, {"status": "503"}
+    hosts = {"e1.de": [ok, bad], "e2.de": [bad, ok, ok], "p1.de": [ok] * 2, "p2.de": [ok] * 3, "p3.de": [ok, {"status": "-"}], "e3.de": [bad], "e4.de": [bad] * 4, "e5.ca": [bad] * 2}
+    before = tagged(spark, [clf_line(h, **kind) for h, kinds in hosts.items() for kind in kinds])
+    after = countries.requests_by_host(tagged(spark, [clf_line(h) for h in ("e1.de", "p1.de", "e3.de", "e5.ca")]))
+    rows = {r.country: r[1:] for r in retention.return_after_errors(before, after, countries_df(spark)).collect()}
+    assert rows["Germany"] == (2, 1, pytest.approx(2 / 3), 50.0, pytest.approx(100 / 3))
+    assert rows["Canada"] == rows["Singapore"] == (0, 0, 0.0, None, None)
+
+
 def test_periods_compared_and_rerun(spark):
     lost = [f"lost{i:02d}.de" for i in range(11)]
     before = [clf_line(h) for h in lost for _ in range(3 if h == "lost07.de" else 1)] + [clf_line("back.de")] * 5 + [clf_line("back.ca")]

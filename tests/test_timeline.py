@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from hostlens.operators import browsing, completeness, parse, timeline
+from hostlens.operators import anomalies, browsing, completeness, countries, parse, timeline
 from hostlens.plans.browsing import run_server_silences
 from hostlens.sources.storage import default_folder
 from hostlens.sources.tables import LogTables
@@ -163,3 +163,23 @@ def test_broken_pages(spark):
     ]
     rows = {r.page: (r.failures, r.hosts, r.last_failure is not None, r.last_success is not None, r.still_broken) for r in browsing.broken_pages(deliveries(spark, lines)).collect()}
     assert rows == {"/gone": (3, 2, True, False, True), "/mended": (1, 1, True, True, False), "/moved": (1, 1, True, True, False), "/untimed": (1, 0, False, False, None)}
+
+
+def test_site_sections(spark):
+    asked = [("a.de", "/a//b.html?x=/c/", "5"), ("a.de", "/a/", "-"), ("b.de", "/", "7"), ("b.de", "/A/x", "1"), ("b.de", "a/b", "9"), ("b.de", "", "9"), ("x.ca", "/top?/q/", "-")]
+    lines = [clf_line(h, request=f"GET {p} HTTP/1.0", size=s) for h, p, s in asked]
+    tagged = countries.tag_country(parse.parse_log(deliveries(spark, lines)), countries_df(spark))
+    assert sorted(map(tuple, browsing.site_sections(tagged).collect())) == [
+        ("Canada", "/", 1, 1, 0, 100.0),
+        ("Germany", "/", 4, 2, 13, 100.0), ("Germany", "/A/", 1, 1, 1, 25.0), ("Germany", "/a/", 2, 1, 5, 50.0), ("Germany", "/a//", 1, 1, 5, 25.0),
+    ]
+
+
+def test_unusual_hours(spark):
+    """Ten requests at noon each day but for a flood on the 4th and silence on the 6th; nobody kept a log of the 8th."""
+    noon = [10, 11, 9, 40, 10, 0, 10, 0]
+    lines = [clf_line("a.de", d, 12) for d, n in enumerate(noon, 1) for _ in range(n)] + [clf_line("none.org", d, 1) for d in range(1, 9)]
+    hourly = anomalies.hourly_requests(parse.parse_log(deliveries(spark, lines)), countries_df(spark))
+    files = spark.sql("select timestamp_ntz'2025-06-30 00:00:00' as period_start, timestamp_ntz'2025-07-08 00:00:00' as period_end")
+    rows = anomalies.unusual_hours(hourly, files, countries_df(spark), factor=5).collect()
+    assert sorted((r.country, r.log_date.day, *r[2:]) for r in rows) == [("Germany", 4, 12, 40, 10.0, 1.0), ("Germany", 6, 12, 0, 10.0, 1.0)]
