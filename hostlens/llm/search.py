@@ -4,7 +4,7 @@ A term's impact on a document grows with how often it occurs there, so a documen
 sketch folds its terms into few hashed places and keeps the largest count of each.
 Looking up a query's terms there can only overstate its score. The documents with
 the highest bounds are scored exactly first; only those whose bound reaches the
-lowest score of the best ones found have their text read again.
+lowest score of the best ones found have their text scored, too.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ SLACK = 1e-4
 class Index(NamedTuple):
     """Sketches of a corpus and its term statistics."""
 
-    sketches: DataFrame  #: doc_id, n, sketch of each document with a term
+    sketches: DataFrame  #: doc_id, n, sketch, text of each document with a term
     terms: DataFrame  #: term, df
     documents: int  #: documents with a term
     length: int  #: their terms with repeats
@@ -89,30 +89,34 @@ def fold(texts: int, text: np.ndarray, terms: np.ndarray, counts: np.ndarray) ->
 
 
 def index(docs: DataFrame, flush: int = 2_000_000) -> Index:
-    """Sketches and term statistics of all ``docs``, from one reading of their texts."""
-    names = ["doc_id", "n", "sketch", "term", "df"]
+    """Sketches and term statistics of all ``docs``, from one reading of their texts.
 
-    def term_rows(found: list[np.ndarray]) -> pa.RecordBatch:
+    Each sketch is stored beside its text, so that texts are scored where their
+    bounds are found and never cross a shuffle."""
+    names = ["doc_id", "n", "sketch", "text", "term", "df"]
+
+    def term_rows(found: list[np.ndarray], texts: pa.DataType) -> pa.RecordBatch:
         terms, df = np.unique(np.concatenate(found), return_counts=True)
-        none = [pa.nulls(len(terms), t) for t in (pa.int64(), pa.int64(), pa.binary())]
+        none = [pa.nulls(len(terms), t) for t in (pa.int64(), pa.int64(), pa.binary(), texts)]
         return pa.RecordBatch.from_arrays([*none, pa.array(terms.view(np.int64)), pa.array(df)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = [np.empty(0, np.uint64)], 0
+        found, size, texts = [np.empty(0, np.uint64)], 0, pa.string()
         for batch in batches:
+            texts = batch.column(1).type
             for row, to, n, text, terms, counts in distinct_terms(batch.column(1)):
                 none = pa.nulls(to - row, pa.int64())
-                yield pa.RecordBatch.from_arrays([batch.column(0)[row:to], pa.array(n), fold(to - row, text, terms, counts), none, none], names)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[row:to], pa.array(n), fold(to - row, text, terms, counts), batch.column(1)[row:to], none, none], names)
                 found, size = [*found, terms], size + len(terms)
                 if size > flush:
-                    yield term_rows(found)
+                    yield term_rows(found, texts)
                     found, size = [np.empty(0, np.uint64)], 0
-        yield term_rows(found)
+        yield term_rows(found, texts)
 
-    rows = store(docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, sketch binary, term long, df long"), "sketches")
+    rows = store(docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, sketch binary, text string, term long, df long"), "sketches")
     documents, length = rows.where("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     terms = rows.where("term is not null").groupBy("term").agg(F.sum("df").alias("df"))
-    return Index(rows.where("n > 0").select("doc_id", "n", "sketch"), terms, documents, length)
+    return Index(rows.where("n > 0").select("doc_id", "n", "sketch", "text"), terms, documents, length)
 
 
 def item_terms(items: DataFrame, found: Index) -> DataFrame:
@@ -197,24 +201,25 @@ def highest_bounds(sketches: DataFrame, block: Block, n: int) -> DataFrame:
         item, place = np.nonzero(best)
         yield pa.RecordBatch.from_arrays([pa.array(item, pa.int32()), pa.array(ids[item, place]), pa.array(best[item, place])], ["item", "doc_id", "bound"])
 
-    rows = sketches.where("doc_id is not null").mapInArrow(run, "item int, doc_id long, bound float")
+    rows = sketches.where("doc_id is not null").select("doc_id", "n", "sketch").mapInArrow(run, "item int, doc_id long, bound float")
     return _first(rows, n, "bound").select("item", "doc_id")
 
 
-def reaching(sketches: DataFrame, block: Block, least: np.ndarray) -> DataFrame:
-    """``doc_id, items``: every document with a bound of at least ``least`` for some
-    item of the block, and the numbers of those items."""
-    shared = sketches.sparkSession.sparkContext.broadcast(block)  # of bounded size
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, bounds in upper_bounds(shared.value, batch):
-                row, item = np.nonzero(bounds >= least)
-                some, first = np.unique(row, return_index=True)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(row)), pa.int32()), pa.array(item, pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(part[some])), lists], ["doc_id", "items"])
-
-    return sketches.where("doc_id is not null").mapInArrow(run, "doc_id long, items array<int>")
+def score_texts(block: Block, ids: pa.Array, texts: pa.Array, items: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    """``item, doc_id, score`` above 0 of each text for the items in its list."""
+    for row, to, n, text, terms, counts in distinct_terms(texts):
+        place = np.minimum(np.searchsorted(block.vocabulary, terms), len(block.vocabulary) - 1)
+        known = block.vocabulary[place] == terms
+        text, place, counts = text[known], place[known], counts[known]
+        used, column = np.unique(place, return_inverse=True)
+        impact = np.zeros((to - row, len(used)), np.int64)
+        impact[text, column] = 1_000_000_000 * counts // (1000 * counts + 20 * block.norms(n)[text])
+        scores = impact.astype(block.weights.dtype) @ block.weights[used]
+        lists = items[row:to]
+        wanted, owner = lists.flatten().to_numpy(), np.repeat(np.arange(to - row), lists.value_lengths().to_numpy())
+        score = scores[owner, wanted].astype(np.int64)
+        some = score > 0
+        yield pa.RecordBatch.from_arrays([pa.array(wanted[some]), ids.take(pa.array(row + owner[some])), pa.array(score[some])], ["item", "doc_id", "score"])
 
 
 def exact_scores(candidates: DataFrame, block: Block) -> DataFrame:
@@ -222,25 +227,29 @@ def exact_scores(candidates: DataFrame, block: Block) -> DataFrame:
     shared = candidates.sparkSession.sparkContext.broadcast(block)  # of bounded size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = shared.value
         for batch in batches:
-            for row, to, n, text, terms, counts in distinct_terms(batch.column(1)):
-                place = np.minimum(np.searchsorted(block.vocabulary, terms), len(block.vocabulary) - 1)
-                known = block.vocabulary[place] == terms
-                text, place, counts = text[known], place[known], counts[known]
-                used, column = np.unique(place, return_inverse=True)
-                impact = np.zeros((to - row, len(used)), np.int64)
-                impact[text, column] = 1_000_000_000 * counts // (1000 * counts + 20 * block.norms(n)[text])
-                scores = impact.astype(block.weights.dtype) @ block.weights[used]
-                lists = batch.column(2)[row:to]
-                items, owner = lists.flatten().to_numpy(), np.repeat(np.arange(to - row), lists.value_lengths().to_numpy())
-                score = scores[owner, items].astype(np.int64)
-                some = score > 0
-                yield pa.RecordBatch.from_arrays([pa.array(items[some]), batch.column(0).take(pa.array(row + owner[some])), pa.array(score[some])], ["item", "doc_id", "score"])
+            yield from score_texts(shared.value, *batch.columns)
 
     return candidates.select("doc_id", "text", "items").mapInArrow(run, "item int, doc_id long, score long")
 
 
+def reaching_scores(sketches: DataFrame, block: Block, least: np.ndarray) -> DataFrame:
+    """``item, doc_id, score`` of every document with a bound of at least ``least``, given
+    for each item of the block. Texts without such a bound are not looked at."""
+    shared = sketches.sparkSession.sparkContext.broadcast(block)  # of bounded size
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, bounds in upper_bounds(shared.value, batch):
+                row, item = np.nonzero(bounds >= least)
+                some, first = np.unique(row, return_index=True)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(row)), pa.int32()), pa.array(item, pa.int32()))
+                own = pa.array(part[some])
+                yield from score_texts(shared.value, batch.column(0).take(own), batch.column(3).take(own), lists)
+
+    return sketches.where("doc_id is not null").select("doc_id", "n", "sketch", "text").mapInArrow(run, "item int, doc_id long, score long")
+
+
 def _first(rows: DataFrame, k: int, by: str) -> DataFrame:
     order = Window.partitionBy("item").orderBy(F.desc(by), "doc_id")
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -263,14 +272,13 @@ def search(docs: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
     spark, results = docs.sparkSession, []
     texts = docs.select("doc_id", "text")
     for ids, block in blocks(store(item_terms(items, found), "item-terms"), found):
-        first = highest_bounds(found.sketches, block, FIRST * k).groupBy("doc_id").agg(F.collect_list("item").alias("items"))
+        first = highest_bounds(found.sketches, block, FIRST * k).groupBy("doc_id").agg(F.collect_set("item").alias("items"))
         scored = _first(exact_scores(texts.join(F.broadcast(first), "doc_id"), block), k, "score")  # at most FIRST * k * BLOCK_ITEMS rows
         least = np.ones(len(ids), np.float32)
         for row in scored.where(F.col("rank") == k).select("item", "score").collect():
             least[row.item] = row.score
-        rest = store(reaching(found.sketches, block, least), "candidates")
         names = spark.createDataFrame(list(enumerate(ids)), f"item int, item_id {kind.simpleString()}")
-        results.append(_first(exact_scores(texts.join(rest, "doc_id"), block), k, "score").join(F.broadcast(names), "item"))
+        results.append(_first(reaching_scores(found.sketches, block, least), k, "score").join(F.broadcast(names), "item"))
     if not results:
         return items.select("item_id", F.lit(0).alias("rank"), F.lit(0).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("score")).where("false")
     best = results[0]

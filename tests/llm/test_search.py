@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from hostlens.llm import search
@@ -69,13 +70,15 @@ def test_bounds_hold_and_prune(spark, rows):
     docs, items = tables(spark, *rows)
     found = search.index(docs)
     ids, block = next(search.blocks(search.item_terms(items, found), found))
-    scores = {(i, d): s for i, _, d, s in every_score(*rows, 10**9)}
-    least = search.np.full(len(ids), 1, search.np.float32)
-    kept = {(ids[i], r.doc_id) for r in search.reaching(found.sketches, block, least).collect() for i in r["items"]}
-    assert kept >= set(scores)
-    best = search.np.array([max(s for (item, _), s in scores.items() if item == i) for i in ids], search.np.float32)
-    high = sum(len(r["items"]) for r in search.reaching(found.sketches, block, best).collect())
-    assert high < len(scores) / 10
+    scores = {(i, d, s) for i, _, d, s in every_score(*rows, 10**9)}
+
+    def reaching(least):
+        rows = search.reaching_scores(found.sketches, block, np.array(least, np.float32)).collect()
+        return {(ids[r.item], r.doc_id, r.score) for r in rows}
+
+    assert reaching([1] * len(ids)) == scores
+    best = [max(s for item, _, s in scores if item == i) for i in ids]
+    assert len(reaching(best)) < len(scores) / 10
 
 
 def test_empty_tables(spark, rows):
