@@ -3,30 +3,31 @@
 Letters are read in lower case, everything between two words as one space. The
 counts of all four-character runs are taken from every labelled text, and the
 lower orders follow from them: their counts are the numbers of different
-characters seen before a run. A model keeps its runs in sorted arrays of 64-bit
-keys, 16 bits a character. A text belongs to the language with the lowest
-cross-entropy per character.
+characters seen before a run. A model keeps all runs in sorted arrays of 64-bit
+keys, 16 bits a character. Runs with the same last but one character lie in the
+same part of the model, so a part of bounded size can score its runs alone, and
+the texts are read once for each part. A text belongs to the language with the
+lowest cross-entropy per character.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm.tables import read
+from hostlens.llm.tables import read, store
 
 ORDER = 4
 DISCOUNT = 0.75
-#: A model keeps runs that make up at least this share of their language, so it has at most 1 / SHARE of them.
-SHARE = 1e-6
-#: Documents, about, whose cross-entropies set the limit of rejection.
-CALIBRATION_ROWS = 2000
+#: Runs times languages that one part of the models holds, unless a single character has more.
+CELLS = 1 << 23
 UNKNOWN = "und"
 
 
@@ -97,13 +98,16 @@ def count_runs(docs: DataFrame) -> DataFrame:
 
 
 class Models:
-    """Kneser-Ney models of several languages over the same sorted keys."""
+    """Kneser-Ney models of several languages over the same sorted keys.
 
-    def __init__(self, langs: list[str], lang: np.ndarray, keys: np.ndarray, n: np.ndarray):
-        self.langs = langs
+    This part scores the runs whose last but one character is in ``middles``, from
+    all such ``runs(lang, key, n)`` and the single ``characters`` of all texts."""
+
+    def __init__(self, langs: list[str], middles: range, characters: pd.DataFrame, runs: pd.DataFrame):
+        self.langs, self.middles = langs, middles
         self.orders = []
-        counts = {ORDER: self._table(lang, keys, n)}
-        for order in range(ORDER - 1, 0, -1):
+        counts = {1: self._table(characters), ORDER: self._table(runs)}
+        for order in range(ORDER - 1, 1, -1):
             longer, table = counts[order + 1]
             short, inverse = np.unique(longer & np.uint64((1 << 16 * order) - 1), return_inverse=True)
             fewer = np.zeros((len(short), len(langs)))
@@ -122,10 +126,10 @@ class Models:
             p = np.maximum(table - DISCOUNT, 0) / np.maximum(total[inverse], 1) + back[inverse] * lower
             self.orders.append((found, p.astype(np.float32), contexts, back.astype(np.float32)))
 
-    def _table(self, lang: np.ndarray, keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found, inverse = np.unique(keys, return_inverse=True)
+    def _table(self, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        found, inverse = np.unique(rows["key"].to_numpy().view(np.uint64), return_inverse=True)
         table = np.zeros((len(found), len(self.langs)))
-        table[inverse, lang] = n
+        table[inverse, np.searchsorted(self.langs, rows["lang"].to_numpy(str))] = rows["n"]
         return found, table
 
     def probability(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
@@ -143,70 +147,101 @@ class Models:
             out[new] = weight * self.probability(keys[new] & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
         return out
 
-    def cross_entropy(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """((texts, languages) nats per character, characters per text)."""
+    def surprise(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """((texts, languages) nats of this part's runs, characters per text)."""
         keys, first = character_runs(texts)
-        sizes, out = np.diff(first), np.zeros((len(texts), len(self.langs)))
-        some = np.flatnonzero(sizes)
-        if len(some):
-            out[some] = -np.add.reduceat(np.log(self.probability(keys)), first[some], dtype=np.float64) / sizes[some, None]
-        return out, sizes
-
-
-def train(docs: DataFrame) -> Models | None:
-    """Models of every language in ``docs(text, lang)``, from all its texts; None if there are none."""
-    counts = count_runs(docs.where("lang is not null and text is not null"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    rows = counts.join(totals, "lang").where(F.col("n") >= F.col("total") * SHARE).select("lang", "key", "n").toPandas()
-    langs = sorted(rows["lang"].unique())
+        middle = keys >> np.uint64(16) & np.uint64(0xFFFF)
+        own = np.flatnonzero((middle >= self.middles.start) & (middle < self.middles.stop))
+        logs = np.log(self.probability(keys[own]))
+        sums = np.zeros((len(own) + 1, len(self.langs)))
+        np.cumsum(logs, axis=0, dtype=np.float64, out=sums[1:])
+        return -np.diff(sums[np.searchsorted(own, first)], axis=0), np.diff(first)
+
+
+def train(docs: DataFrame) -> list[Models]:
+    """The parts of the models of every language in ``docs(text, lang)``, from all its
+    texts; none if no text has a language and a letter."""
+    runs = store(count_runs(docs.where("lang is not null and text is not null")), "runs")
+    langs = sorted(r.lang for r in runs.select("lang").distinct().collect())
     if not langs:
-        return None
-    number = {x: i for i, x in enumerate(langs)}
-    return Models(langs, rows["lang"].map(number).to_numpy(), rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy())
-
-
-def identify(docs: DataFrame, models: Models | None, limits: dict[str, float] | None = None) -> DataFrame:
+        return []
+    runs = runs.withColumn("middle", F.expr("shiftrightunsigned(key, 16) & 65535L"))
+    pairs = runs.select("lang", "middle", F.expr("key & 65535L").alias("key")).distinct()
+    characters = pairs.groupBy("lang", "key").agg(F.count("*").alias("n")).toPandas()  # at most 65,536 for each language
+    sizes = runs.groupBy("middle").agg(F.count_distinct("key").alias("n")).orderBy("middle").collect()  # at most 65,536
+    edges, held = [0], 0
+    for r in sizes:
+        if held and (held + r.n) * len(langs) > CELLS:
+            edges.append(r.middle)
+            held = 0
+        held += r.n
+    parts = [range(*x) for x in zip(edges, [*edges[1:], 1 << 16], strict=True)]
+    own = lambda part: runs.where(F.col("middle").between(part.start, part.stop - 1)).select("lang", "key", "n")
+    return [Models(langs, part, characters, own(part).toPandas()) for part in parts]
+
+
+def identify(docs: DataFrame, models: list[Models], limits: dict[str, float] | None = None) -> DataFrame:
     """``doc_id, lang_pred, score, cross_entropy, accepted`` for every row of ``docs``.
 
     ``lang_pred`` is the language of the lowest cross-entropy, ties going to the
     first name, and ``und`` for texts that are null or have no letter (score 0).
     ``score`` is that language's share among all models' likelihoods of a few
     words. ``accepted`` is false where the cross-entropy exceeds the language's
-    limit. Only ``doc_id`` and ``text`` are read."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)  # at most 1 / SHARE runs per language
+    limit. Without models every text is ``und``. Rows that repeat an id or have
+    none are judged by their own texts. Only ``doc_id`` and ``text`` are read."""
+    if not models:
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("cross_entropy"), F.lit(False).alias("accepted"))
+    langs = models[0].langs
+    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
+    sums = [_surprise(texts, part).withColumn("part", F.lit(i)) for i, part in enumerate(models)]
+    copies = F.count_if(F.col("part") == 0)
+    nats = F.array(*(F.sum(F.col("nats")[i]) / copies / F.greatest(F.max("size"), F.lit(1)) for i in range(len(langs))))
+    found = reduce(DataFrame.unionAll, sums).groupBy("doc_id", "digest").agg(copies.alias("copies"), F.max("size").alias("size"), nats.alias("nats"))
+    found = found.withColumn("least", F.array_min("nats")).withColumn("place", F.array_position("nats", F.col("least")).cast("int"))
+    share = F.expr("1 / aggregate(nats, 0D, (sum, x) -> sum + exp(least(size, 50) * (least - x)))")
+    limit = F.array(*(F.lit(float((limits or {}).get(x, np.inf))) for x in langs))
+    some = F.col("size") > 0
+    # Rows alike in id and text were scored together; they come apart again a thousand at a time.
+    found = found.withColumn("from", F.explode(F.expr("sequence(1, copies, 1000)")))
+    return found.withColumn("copy", F.explode(F.expr("sequence(from, least(from + 999, copies))"))).select(
+        "doc_id",
+        F.when(some, F.element_at(F.array(*map(F.lit, langs)), F.col("place"))).otherwise(UNKNOWN).alias("lang_pred"),
+        F.when(some, share).otherwise(0.0).alias("score"),
+        F.col("least").alias("cross_entropy"),
+        (some & (F.col("least") <= F.element_at(limit, F.col("place")))).alias("accepted"),
+    )
+
+
+def _surprise(texts: DataFrame, part: Models) -> DataFrame:
+    """``doc_id, digest, size, nats`` of each row: its characters and the nats of the part's runs in each language."""
+    shared = texts.sparkSession.sparkContext.broadcast(part)  # bounded by CELLS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
+        width = len(shared.value.langs)
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
-                texts = part.column(1).to_pylist()
-                known = models is not None
-                bits, sizes = models.cross_entropy(texts) if known else (np.zeros((len(texts), 1)), np.zeros(len(texts), np.int64))
-                best = bits.argmin(1)
-                least = bits[np.arange(len(texts)), best]
-                score = np.where(sizes > 0, 1 / np.exp(np.minimum(sizes, 50)[:, None] * (least[:, None] - bits)).sum(1), 0.0)
-                names = [models.langs[b] if n else UNKNOWN for b, n in zip(best, sizes, strict=True)]
-                accepted = [bool(n) and (limits is None or e <= limits.get(x, np.inf)) for x, e, n in zip(names, least, sizes, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names), pa.array(score), pa.array(least), pa.array(accepted)], ["doc_id", "lang_pred", "score", "cross_entropy", "accepted"])
+                rows = batch.slice(at, 64)
+                nats, sizes = shared.value.surprise(rows.column(2).to_pylist())
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, nats.size + 1, width), pa.int32()), pa.array(nats.ravel()))
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(sizes), lists], ["doc_id", "digest", "size", "nats"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double, cross_entropy double, accepted boolean")
+    return texts.mapInArrow(run, "doc_id long, digest long, size long, nats array<double>")
 
 
-def rejection_limits(docs: DataFrame, models: Models | None, share: float = 0.001) -> dict[str, float]:
-    """The cross-entropy that all but ``share`` of each language's own texts stay
-    below, from about ``CALIBRATION_ROWS`` rows of ``docs``."""
-    every = max(1, docs.count() // CALIBRATION_ROWS)
-    some = identify(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0), models)
-    return dict(some.where("accepted").groupBy("lang_pred").agg(F.percentile_approx("cross_entropy", 1 - share, 10_000)).collect())
+def rejection_limits(docs: DataFrame, share: float = 0.001) -> dict[str, float]:
+    """The cross-entropy that all but ``share`` of each language's texts in
+    ``docs(doc_id, text, lang)`` stay below. Either half of the texts, by id, is scored by
+    models of the other half."""
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    found = reduce(DataFrame.unionAll, [identify(docs.where((half == i) & F.col("lang").isNotNull()), train(docs.where(half != i))) for i in (0, 1)])
+    right = found.join(docs.selectExpr("doc_id", "lang as lang_pred").distinct(), ["doc_id", "lang_pred"], "left_semi").where("accepted")
+    return dict(right.groupBy("lang_pred").agg(F.percentile_approx("cross_entropy", 1 - share, 10_000)).collect())
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Languages of all ``documents``; every fourth one, by its id's checksum, is held out of the training."""
-    docs = read(spark, folder, "documents").withColumn("held_out", F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2)
-    seen = docs.where("not held_out").drop("held_out")
-    models = train(seen)
-    found = identify(docs, models, rejection_limits(seen, models))
-    return found.withColumn("held_out", F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2).select(
-        "doc_id", "held_out", "lang_pred", "score", "accepted"
-    )
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    docs = read(spark, folder, "documents")
+    seen = docs.where(~held_out)
+    found = identify(docs, train(seen), rejection_limits(seen))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")

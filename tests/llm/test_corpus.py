@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -191,6 +192,53 @@ def test_languages_of_unseen_texts(spark, nothing):
     assert languages.identify(odd, languages.train(nothing)).count() == 3
 
 
+def kneser_ney(texts, text):
+    """Cross-entropy of ``text`` under interpolated Kneser-Ney of ``texts``, letter by letter from the definition."""
+
+    def runs(t):
+        t = "   " + " ".join(re.findall(r"[^\W\d_]+", t.lower()))
+        return [t[i : i + 4] for i in range(len(t) - 3)]
+
+    counts = {4: Counter(r for t in texts for r in runs(t))}
+    for order in (3, 2, 1):
+        counts[order] = Counter(r[1:] for r in counts[order + 1])
+
+    def probability(run):
+        if not run:
+            return 1 / (len(counts[1]) + 1)
+        after = [n for r, n in counts[len(run)].items() if r[:-1] == run[:-1]]
+        if not after:
+            return probability(run[1:])
+        return (max(counts[len(run)][run] - 0.75, 0) + 0.75 * len(after) * probability(run[1:])) / sum(after)
+
+    return -np.mean([np.log(probability(r)) for r in runs(text)])
+
+
+@pytest.mark.parametrize("cells", [1 << 23, 9])
+def test_language_models_equal_the_definition(spark, monkeypatch, cells):
+    """A letter met once counts among many thousands, in one part or in several; the texts are made up."""
+    monkeypatch.setattr(languages, "CELLS", cells)
+    seen = ["the cat sat on the mat"] * 3000 + ["a cat named ŋa", "then that hat"]
+    models = languages.train(spark.createDataFrame([(t, "en") for t in seen], "text string, lang string"))
+    assert (len(models) > 3) == (cells == 9)
+    asked = {1: "the hat", 2: "ŋa ŋa", 3: "zebra that", 4: "cat"}
+    rows = [*asked.items(), (4, "cat"), (4, "mat"), (None, "cat")]
+    found = languages.identify(spark.createDataFrame(rows, "doc_id long, text string"), models).collect()
+    expected = sorted((i or 0, kneser_ney(seen, t)) for i, t in rows)
+    assert np.allclose(sorted((r.doc_id or 0, r.cross_entropy) for r in found), expected, rtol=1e-5)
+
+
+def test_foreign_texts_are_rejected(spark):
+    """The languages are made up."""
+    pick = random.Random(4)
+    text = lambda parts: " ".join("".join(pick.choices(parts, k=3)) for _ in range(12))
+    rows = [(i, text(["ka", "to", "mi"]), "aa") for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    limits = languages.rejection_limits(table, share=0.01)
+    asked = spark.createDataFrame([(1, text(["ka", "to", "mi"])), (2, text(["sch", "ung", "er"]))], "doc_id long, text string")
+    assert {r.doc_id: r.accepted for r in languages.identify(asked, languages.train(table), limits).collect()} == {1: True, 2: False}
+
+
 def test_factorization_machine_learns_pairs():
     """Only the two terms together are toxic, which no sum of weights can tell."""
     pick = np.random.default_rng(1)
