@@ -113,8 +113,8 @@ class Models:
             fewer = np.zeros((len(short), len(langs)))
             np.add.at(fewer, inverse, table > 0)
             counts[order] = short, fewer
-        #: probability of a character not seen in a language
-        self.floor = 1.0 / (len(counts[1][0]) + 1)
+        #: logarithm of the probability of a character not seen in a language
+        self.floor = -np.log(len(counts[1][0]) + 1)
         for order in range(1, ORDER + 1):
             found, table = counts[order]
             contexts, inverse = np.unique(found >> np.uint64(16), return_inverse=True)
@@ -122,9 +122,9 @@ class Models:
             np.add.at(total, inverse, table)
             np.add.at(kinds, inverse, table > 0)
             back = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-            lower = self.probability(found & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
+            lower = np.exp(self.log_probability(found & np.uint64((1 << 16 * (order - 1)) - 1), order - 1))
             p = np.maximum(table - DISCOUNT, 0) / np.maximum(total[inverse], 1) + back[inverse] * lower
-            self.orders.append((found, p.astype(np.float32), contexts, back.astype(np.float32)))
+            self.orders.append((found, np.log(p).astype(np.float32), contexts, np.log(back).astype(np.float32)))
 
     def _table(self, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         found, inverse = np.unique(rows["key"].to_numpy().view(np.uint64), return_inverse=True)
@@ -132,8 +132,8 @@ class Models:
         table[inverse, np.searchsorted(self.langs, rows["lang"].to_numpy(str))] = rows["n"]
         return found, table
 
-    def probability(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """(keys, languages) probabilities of each key's last character after the others."""
+    def log_probability(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
+        """(keys, languages) logarithms of the probability of each key's last character after the others."""
         if order == 0:
             return np.full((len(keys), len(self.langs)), self.floor, np.float32)
         found, p, contexts, back = self.orders[order - 1]
@@ -143,8 +143,8 @@ class Models:
         if len(new):
             context = keys[new] >> np.uint64(16)
             at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-            weight = np.where((contexts[at] == context)[:, None], back[at], np.float32(1))
-            out[new] = weight * self.probability(keys[new] & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
+            weight = np.where((contexts[at] == context)[:, None], back[at], np.float32(0))
+            out[new] = weight + self.log_probability(keys[new] & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
         return out
 
     def surprise(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -152,10 +152,12 @@ class Models:
         keys, first = character_runs(texts)
         middle = keys >> np.uint64(16) & np.uint64(0xFFFF)
         own = np.flatnonzero((middle >= self.middles.start) & (middle < self.middles.stop))
-        logs = np.log(self.probability(keys[own]))
-        sums = np.zeros((len(own) + 1, len(self.langs)))
-        np.cumsum(logs, axis=0, dtype=np.float64, out=sums[1:])
-        return -np.diff(sums[np.searchsorted(own, first)], axis=0), np.diff(first)
+        starts, nats = np.searchsorted(own, first), np.zeros((len(texts), len(self.langs)))
+        some = np.flatnonzero(np.diff(starts))
+        if len(some):
+            distinct, at = np.unique(keys[own], return_inverse=True)  # in order they are found faster
+            nats[some] = -np.add.reduceat(self.log_probability(distinct)[at], starts[some], dtype=np.float64)
+        return nats, np.diff(first)
 
 
 def train(docs: DataFrame) -> list[Models]:
