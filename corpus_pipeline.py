@@ -45,9 +45,9 @@ def repeated_passages_removed(spark: SparkSession, docs: DataFrame, folder: str)
     """Documents without the passages that an earlier one holds; texts of nothing else go.
 
     Ids are unique here, so each text meets its own row only."""
-    cut = without_repeats(docs).where("n_removed < n_words or n_words = 0").select(F.col("doc_id").alias("id"), F.col("text").alias("cut"))
-    rest = docs.drop("text", "n_chars").join(cut, F.col("doc_id") == F.col("id"))
-    return rest.withColumn("text", F.col("cut")).withColumn("n_chars", F.length("cut").cast("long")).select(*docs.columns)
+    cut = without_repeats(docs).where("n_removed < n_words or n_words = 0").select("doc_id", "text")
+    rest = docs.drop("text", "n_chars").join(cut, "doc_id")
+    return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def not_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
