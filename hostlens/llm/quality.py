@@ -88,9 +88,10 @@ def select_by_quality(docs: DataFrame, labels: DataFrame, k: int | None = None,
     ``MISSED`` of the target. Noise comes from the id and ``seed``, so a rerun
     selects the same.
 
-    Texts without words (also null) have weight 0 in the logarithm. Rows that
+    Texts without words (also null) have weight 0 in the logarithm and rank
+    below all others; only a ``k`` beyond those selects them. Rows that
     repeat an id have the same noise. Without labels all documents weigh the
-    same. Other columns are not read."""
+    same and k is their number. Other columns are not read."""
     docs = docs.select("doc_id", "text")
     target = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(TARGET_ROWS)
     apart = F.pmod(F.xxhash64("doc_id", F.lit("level")), F.lit(4)) == 0  # not counted, so that the level holds for new texts
@@ -99,11 +100,16 @@ def select_by_quality(docs: DataFrame, labels: DataFrame, k: int | None = None,
     ratios = np.log(((1 - RAW_PART) * good / max(good.sum(), 1) + RAW_PART * share) / share) if good.any() else np.zeros(BUCKETS)
     noise = -F.log(-F.log((F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)))
     scored = store(importance(docs, ratios).withColumn("key", F.col("log_weight") + noise), "weights")
+    words = F.col("n_grams") > 0
+    with_words = scored.where(words)
+    if k is None and not good.any():
+        k = scored.count()
     if k is None:
         mean = F.col("log_weight") / F.greatest("n_grams", F.lit(1))
         level = scored.join(F.broadcast(target.where(apart)), "doc_id", "left_semi").agg(F.percentile_approx(mean, MISSED, 10_000)).first()[0]
-        k = scored.where(mean >= F.lit(level if level is not None else 0.0)).count()
-    return scored.withColumn("selected", _top(scored, k)).drop("key")
+        k = with_words.where(mean >= F.lit(level if level is not None else 0.0)).count()
+    rest = _top(scored.where(~words), k - with_words.count())
+    return scored.withColumn("selected", F.when(words, _top(with_words, k)).otherwise(rest)).drop("key")
 
 
 def _top(scored: DataFrame, k: int):

@@ -264,6 +264,28 @@ def test_quality_selects_k_and_prefers_the_target(spark, nothing):
     assert quality.select_by_quality(nothing, labels).count() == 0
 
 
+def test_quality_ranks_texts_without_words_last(spark):
+    """Also below texts of negative weight; the texts are made up."""
+    pick = random.Random(3)
+    rows = [(i, " ".join(pick.choices(["good", "plain"] if i % 2 else ["$$", "##"], k=30))) for i in range(40)]
+    table = spark.createDataFrame([*rows, (900, None), (901, " "), (902, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    for k, empty in ((40, 0), (42, 2)):
+        chosen = quality.select_by_quality(table, labels, k=k).where("selected")
+        assert (chosen.count(), chosen.where("doc_id >= 900").count()) == (k, empty)
+    assert quality.select_by_quality(table, labels).where("selected and doc_id >= 900").count() == 0
+
+
+def test_repeated_passages_leave_other_columns_alone(spark):
+    """Extra columns bear names that the stage could use inside; the texts are made up."""
+    passage = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, passage, "a", 7, 0), (2, f"other {passage} end", "b", 8, 0), (3, passage, "c", 9, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string, cut int, n_chars long")
+    found = corpus_pipeline.repeated_passages_removed(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == [(1, passage, "a", 7, len(passage)), (2, "other end", "b", 8, 9)]
+
+
 def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     random_ = np.random.default_rng(4)
     centres = random_.normal(size=(12, 16))
