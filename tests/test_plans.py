@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hostlens.plans import activity, estimates, parsing, profiles, quality, rankings, traffic
+from hostlens.plans import activity, estimates, models, parsing, profiles, quality, rankings, traffic
 from tests.conftest import sample_folder
 
 FOLDER = sample_folder("sf0.001")
@@ -97,3 +97,10 @@ def test_multi_branch_reports_scan_the_log_once(spark, fn):
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     scans = re.findall(r"FileScan parquet \[[^\]]*\][^\n]*access_log\.parquet", final)
     assert len(scans) == 1, final
+
+
+@pytest.mark.parametrize(
+    "fn", [models.host_return_propensity], ids=lambda f: f.__name__
+)
+def test_models_score_kept_counts_and_not_the_log_again(spark, fn):
+    assert "access_log" not in _plan(fn(spark, FOLDER))
