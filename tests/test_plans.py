@@ -100,7 +100,7 @@ def test_multi_branch_reports_scan_the_log_once(spark, fn):
 
 
 @pytest.mark.parametrize(
-    "fn", [models.host_return_propensity, models.hourly_request_forecast], ids=lambda f: f.__name__
+    "fn", [models.host_return_propensity, models.hourly_request_forecast, models.host_activity_clusters], ids=lambda f: f.__name__
 )
 def test_models_score_kept_counts_and_not_the_log_again(spark, fn):
     assert "access_log" not in _plan(fn(spark, FOLDER))
