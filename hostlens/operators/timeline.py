@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostlens.operators.validation import parse_clock
+from hostlens.operators.validation import line_time
 
 DAY = 86_400
 #: A space and the offset to UTC, such as `` -0400``.
@@ -25,10 +25,8 @@ def local_seconds(ts_text: Column) -> Column:
 
     NULL unless the first 20 characters are a real ``dd/Mon/yyyy:HH:mm:ss`` of the year
     1 or later. No time zone takes part."""
-    clock = parse_clock(F.substring(ts_text, 1, 20))
-    days = F.unix_date(F.make_date(clock["year"], clock["month"], clock["day"])).cast("bigint")
-    seconds = days * DAY + clock["hour"] * 3600 + clock["minute"] * 60 + clock["second"]
-    return F.when(clock["valid"] & (clock["year"] >= 1), seconds)
+    since = line_time(ts_text) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(F.substring(ts_text, 8, 4) != "0000", since.cast("interval second").cast("bigint"))
 
 
 def zone_seconds(ts_text: Column) -> Column:

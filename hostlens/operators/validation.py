@@ -30,53 +30,22 @@ STRICT_LINE_PATTERN = (
 )
 
 
-def _month_number(name: Column) -> Column:
-    """1-12 for a month abbreviation already known to be valid."""
-    return ((F.instr(F.lit("".join(MONTHS)), name) - F.lit(1)) / F.lit(3) + F.lit(1)).cast("int")
+# Each month's abbreviation followed by its number.
+MONTH_NUMBERS = "".join(f"{name}{number:02d}" for number, name in enumerate(MONTHS, 1))
 
 
-def days_in_month(year: Column, month: Column) -> Column:
-    """Length of a month of the proleptic Gregorian calendar."""
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-
+def clock_time(text: Column) -> Column:
+    """A ``dd/Mon/yyyy:HH:mm:ss`` text as a wall-clock ``timestamp_ntz``; NULL
+    unless it has that shape and is a real date and time of day.
 
-def parse_clock(text: Column) -> dict[str, Column]:
-    """Fields of a ``dd/Mon/yyyy:HH:mm:ss`` text plus ``valid``: whether it
-    has that shape and is a real date and time of day.
-
-    The shape is fixed-width, so the fields are sliced by position; they are
-    only meaningful where ``valid`` is true.
+    The shape is fixed-width, so the parts are sliced by position and put in the
+    order that a cast reads. The cast checks the calendar, once for each line.
     """
-    matched = text.rlike("^" + TIME_PATTERN + r"\z")
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).try_cast("int")
-
-    year, day = part(8, 4), part(1, 2)
-    month = _month_number(F.substring(text, 4, 3))
-    hour, minute, second = part(13, 2), part(16, 2), part(19, 2)
-    valid = (
-        matched
-        & (day >= 1)
-        & (day <= days_in_month(year, month))
-        & (hour <= 23)
-        & (minute <= 59)
-        & (second <= 59)
-    )
-    return {
-        "year": year,
-        "month": month,
-        "day": day,
-        "hour": hour,
-        "minute": minute,
-        "second": second,
-        "valid": F.coalesce(valid, F.lit(False)),
-    }
+    names = F.lit(MONTH_NUMBERS)
+    month = F.substring(names, F.instr(names, F.substring(text, 4, 3)) + 3, F.lit(2))
+    day, year, time = F.substring(text, 1, 2), F.substring(text, 8, 4), F.substring(text, 13, 8)
+    written = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), time)
+    return F.when(text.rlike("^" + TIME_PATTERN + r"\z"), written.try_cast("timestamp_ntz"))
 
 
 def with_line_problem(df: DataFrame, value: str = "value", name: str = "reason") -> DataFrame:
@@ -90,12 +59,11 @@ def with_line_problem(df: DataFrame, value: str = "value", name: str = "reason")
     """
     timed = df.withColumn("_time", F.regexp_extract(F.col(value), STRICT_LINE_PATTERN, 1))
     line, time_text = F.col(value), F.col("_time")
-    clock = parse_clock(time_text)
     reason = (
         F.when(line.isNull(), "null")
         .when(line == F.lit(""), "empty")
         .when(time_text == F.lit(""), "malformed")
-        .when(~clock["valid"], "bad_time")
+        .when(clock_time(time_text).isNull(), "bad_time")
     )
     return timed.withColumn(name, reason).drop("_time")
 
@@ -224,11 +192,7 @@ def late_deliveries(access_log: DataFrame, log_files: DataFrame, max_lag_hours:
 def line_time(ts_text: Column) -> Column:
     """The first 20 characters of the time text as a wall-clock
     ``timestamp_ntz``; NULL if they are not a real ``dd/Mon/yyyy:HH:mm:ss``."""
-    clock = parse_clock(F.substring(ts_text, 1, 20))
-    made = F.make_timestamp_ntz(
-        clock["year"], clock["month"], clock["day"], clock["hour"], clock["minute"], clock["second"]
-    )
-    return F.when(clock["valid"], made)
+    return clock_time(F.substring(ts_text, 1, 20))
 
 
 def out_of_period_lines(requests: DataFrame, log_files: DataFrame) -> DataFrame:

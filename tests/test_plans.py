@@ -104,3 +104,12 @@ def test_multi_branch_reports_scan_the_log_once(spark, fn):
 )
 def test_models_score_kept_counts_and_not_the_log_again(spark, fn):
     assert "access_log" not in _plan(fn(spark, FOLDER))
+
+
+def test_the_time_of_a_line_is_cast_once(spark):
+    from pyspark.sql import functions as F
+
+    from hostlens.operators import timeline
+
+    texts = spark.range(1).select(F.col("id").cast("string").alias("ts_text"))
+    assert _plan(texts.select(timeline.local_seconds(F.col("ts_text")))).count("try_cast(") == 1
