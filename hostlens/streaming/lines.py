@@ -10,8 +10,8 @@ insertion (+1) of the new one; a repeat or an older delivery emits nothing.
 Summing those changes (:func:`running_cells`) gives, after every batch, the
 same counts a batch job gives over everything received so far.
 
-The per-block function runs vectorised pandas on Arrow batches of at most
-:data:`LINE_BLOCK` lines; everything before and after it (parsing, country
+The per-block function compares the at most :data:`LINE_BLOCK` lines of a block
+in plain Python; everything before and after it (parsing, country
 tags, the running sums) is Spark's own code. State holds one small entry per
 line; on a cluster it belongs in the RocksDB state store provider.
 """
@@ -41,74 +41,35 @@ BLOCK_STATE_SCHEMA = (
 )
 CHANGE_SCHEMA = "country string, host string, day_of_month int, hour_of_day int, delta bigint"
 _STATE_FIELDS = ("line_no", "received_us", *CELL_COLUMNS)
-_NA = -(10**9)
 
 
-def _ints(values) -> list:
-    return [None if pd.isna(v) else int(v) for v in values]
-
-
-def _strs(values) -> list:
-    return [None if v is None or (not isinstance(v, str) and pd.isna(v)) else v for v in values]
-
-
-def _cell_key(df: pd.DataFrame, suffix: str = "") -> pd.Series:
-    """One comparable text per row for its (country, host, day, hour)."""
-    parts = [
-        df["country" + suffix].fillna("\0").astype(str),
-        df["host" + suffix].fillna("\0").astype(str),
-        df["day_of_month" + suffix].fillna(_NA).astype("int64").astype(str),
-        df["hour_of_day" + suffix].fillna(_NA).astype("int64").astype(str),
-    ]
-    return parts[0] + "\1" + parts[1] + "\1" + parts[2] + "\1" + parts[3]
+def _plain(column: pd.Series) -> list:
+    """The column's values as ``int`` or ``str``, missing ones as None."""
+    return [v if isinstance(v, (str, int)) else None if pd.isna(v) else int(v) for v in column.tolist()]
 
 
 def _block_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Cell changes caused by the newest deliveries of one block of lines.
 
     Each line keeps the cell of its newest delivery; a newer delivery with
-    another cell retracts the old cell (-1) and adds the new one (+1).
+    another cell retracts the old cell (-1) and adds the new one (+1). A block is
+    small and there are very many, so its lines are held in a dict: setting up
+    data frames to join would take far longer than the lines themselves.
     """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
+    before = {line: (at, cell) for line, at, *cell in zip(*state.get)} if state.exists else {}
+    now = dict(before)
+    for pdf in batches:
+        for line, at, *cell in zip(*(_plain(pdf[name]) for name in _STATE_FIELDS)):
+            if line is not None and at is not None and (line not in now or at > now[line][0]):
+                now[line] = (at, cell)
+    newer = [line for line, latest in now.items() if latest is not before.get(line)]
+    if not newer:
         return
-    newest = pdf.loc[pdf.groupby("line_no")["received_us"].idxmax()]
-    if state.exists:
-        old = pd.DataFrame(dict(zip(_STATE_FIELDS, state.get)))
-    else:
-        old = pd.DataFrame({name: [] for name in _STATE_FIELDS})
-    merged = newest.merge(old, on="line_no", how="left", suffixes=("", "_old"))
-    had = merged["received_us_old"].notna()
-    newer = ~had | (merged["received_us"] > merged["received_us_old"])
-    moved = newer & (~had | (_cell_key(merged) != _cell_key(merged, "_old")))
-    upd = merged[newer]
-    if upd.empty:
-        return
-    kept = old[~old["line_no"].isin(upd["line_no"])]
-    new_state = pd.concat([kept, upd[list(_STATE_FIELDS)]], ignore_index=True)
-    state.update(
-        (
-            _ints(new_state["line_no"]),
-            _ints(new_state["received_us"]),
-            _strs(new_state["country"]),
-            _strs(new_state["host"]),
-            _ints(new_state["day_of_month"]),
-            _ints(new_state["hour_of_day"]),
-        )
-    )
-    adds = merged[moved]
-    drops = merged[moved & had]
-    out = pd.DataFrame(
-        {
-            "country": _strs(adds["country"]) + _strs(drops["country_old"]),
-            "host": _strs(adds["host"]) + _strs(drops["host_old"]),
-            "day_of_month": _ints(adds["day_of_month"]) + _ints(drops["day_of_month_old"]),
-            "hour_of_day": _ints(adds["hour_of_day"]) + _ints(drops["hour_of_day_old"]),
-            "delta": [1] * len(adds) + [-1] * len(drops),
-        }
-    )
-    if len(out):
-        yield out
+    state.update(tuple(map(list, zip(*((line, at, *cell) for line, (at, cell) in now.items())))))
+    moved = [line for line in newer if line not in before or now[line][1] != before[line][1]]
+    changes = [(*now[line][1], 1) for line in moved] + [(*before[line][1], -1) for line in moved if line in before]
+    if changes:
+        yield pd.DataFrame(changes, columns=[*CELL_COLUMNS, "delta"])
 
 
 def line_block(line_no):

@@ -164,3 +164,27 @@ def test_late_lines_are_dropped(spark, tmp_path):
     got = {(r.window_start.hour, r.country): r.requests for r in jobs.read_late_line_counts(spark, str(tmp_path / "out")).collect()}
     # Logged at -0400, so 10:00 local is 14:00 UTC; the 02:00 line is late.
     assert got == {(14, "Germany"): 1, (15, "Germany"): 1, (23, "Germany"): 1, (0, "Germany"): 1}
+
+
+class _BlockState:
+    """The state of one block of lines, as the block function sees it."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_a_delivery_without_arrival_time_changes_no_line():
+    import pandas as pd
+
+    from hostlens.streaming import lines
+
+    def changes(state, *rows):
+        batch = pd.DataFrame(rows, columns=["line_no", "received_us", *lines.CELL_COLUMNS])
+        return [tuple(r) for out in lines._block_changes((1, 0), iter([batch]), state) for r in out.itertuples(index=False)]
+
+    state = _BlockState()
+    assert changes(state, (1, 5, "Germany", "a.de", 1, 2), (2, None, "Germany", "b.de", 1, 2)) == [("Germany", "a.de", 1, 2, 1)]
+    assert changes(state, (1, None, "Canada", "a.ca", 1, 2)) == []
+    assert changes(state, (1, 6, "Canada", "a.ca", 1, 2)) == [("Canada", "a.ca", 1, 2, 1), ("Germany", "a.de", 1, 2, -1)]
