@@ -113,3 +113,8 @@ def test_the_time_of_a_line_is_cast_once(spark):
 
     texts = spark.range(1).select(F.col("id").cast("string").alias("ts_text"))
     assert _plan(texts.select(timeline.local_seconds(F.col("ts_text")))).count("try_cast(") == 1
+
+
+def test_line_ends_are_searched_once(spark):
+    plan = _plan(parsing.parse_log(spark, FOLDER))
+    assert plan.count("substring_index(coalesce(value") == 5, plan  # host, time, request, status, bytes
