@@ -10,7 +10,7 @@ from hostlens.operators import countries as country_ops
 from hostlens.operators import timeline
 from hostlens.operators.parse import parse_lines
 from hostlens.operators.ranking import percent
-from hostlens.sources.deliveries import latest_per_line, latest_wanted
+from hostlens.sources.deliveries import latest_wanted
 
 #: Replies that show a page as it is, sent or unchanged since the last visit.
 WORKING = (200, 304)
@@ -109,8 +109,9 @@ def site_sections(tagged: DataFrame) -> DataFrame:
 def server_seconds(access_log: DataFrame, log_files: DataFrame) -> DataFrame:
     """``server, second, n``: lines per server and second of its own clock."""
     rows = parse_lines(access_log.select("file_id", "line_no", "received_at", "value"))
-    timed = latest_per_line(rows.select("file_id", "line_no", "received_at", timeline.local_seconds(F.col("ts_text")).alias("second")))
-    by_file = timed.where("second is not null").groupBy("file_id", "second").agg(F.count("*").alias("n"))
+    timed = rows.select("file_id", "line_no", "received_at", timeline.local_seconds(F.col("ts_text")).alias("second"))
+    # Picked in sorted order, which can go to disk; numbers alone would be held in hash tables with an entry per line.
+    by_file = latest_wanted(timed, F.col("second").isNotNull()).groupBy("file_id", "second").agg(F.count("*").alias("n"))
     named = by_file.join(log_files.select("file_id", "server").where("server is not null"), "file_id")
     return named.groupBy("server", "second").agg(F.sum("n").alias("n"))
 

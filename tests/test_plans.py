@@ -118,3 +118,12 @@ def test_the_time_of_a_line_is_cast_once(spark):
 def test_line_ends_are_searched_once(spark):
     plan = _plan(parsing.parse_log(spark, FOLDER))
     assert plan.count("substring_index(coalesce(value") == 5, plan  # host, time, request, status, bytes
+
+
+def test_times_of_lines_are_picked_in_sorted_order(spark):
+    from hostlens.operators import browsing
+    from hostlens.sources.tables import load_tables
+
+    t = load_tables(spark, FOLDER)
+    by_line = [x for x in _plan(browsing.server_seconds(t.access_log, t.log_files)).splitlines() if "Aggregate(" in x and "line_no" in x]
+    assert by_line and all("SortAggregate" in x for x in by_line), by_line
