@@ -319,13 +319,16 @@ def late_line_counts(deliveries: DataFrame, countries: DataFrame, delay: str = "
     within the watermark count once. As the deduplication and the count are
     two stateful steps, Spark judges lateness by the watermark of the
     previous micro-batch.
+
+    Only lines of a country have an event time, and lines without one are left out
+    after the watermark. Spark does not move that test ahead of the watermark; in
+    front of the parsing it would parse every line again for each part of the test.
     """
     rows = parse_ops.parse_lines(deliveries.select("file_id", "line_no", "value"))
-    tagged = country_ops.tag_country(rows.select("file_id", "line_no", "host", "ts_text"), countries)
-    timed = tagged.withColumn("event_time", logged_instant(F.col("ts_text"))).where(
-        F.col("event_time").isNotNull()
-    )
-    once = timed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["file_id", "line_no"])
+    tagged = country_ops.with_country(rows.select("file_id", "line_no", "host", "ts_text"), countries)
+    event_time = F.when(F.col("country").isNotNull(), logged_instant(F.col("ts_text")))
+    timed = tagged.select("file_id", "line_no", "country", event_time.alias("event_time")).withWatermark("event_time", delay)
+    once = timed.where(F.col("event_time").isNotNull()).dropDuplicatesWithinWatermark(["file_id", "line_no"])
     hourly = once.groupBy(F.window("event_time", "1 hour"), "country").agg(F.count(F.lit(1)).alias("requests"))
     return hourly.select(
         F.col("window.start").alias("window_start"),

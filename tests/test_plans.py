@@ -127,3 +127,15 @@ def test_times_of_lines_are_picked_in_sorted_order(spark):
     t = load_tables(spark, FOLDER)
     by_line = [x for x in _plan(browsing.server_seconds(t.access_log, t.log_files)).splitlines() if "Aggregate(" in x and "line_no" in x]
     assert by_line and all("SortAggregate" in x for x in by_line), by_line
+
+
+def test_late_line_counts_parse_a_line_once(spark):
+    from hostlens.sources.tables import ACCESS_LOG_COLUMNS
+    from hostlens.streaming import jobs
+    from tests.conftest import countries_df
+
+    schema = ", ".join(f"{k} {v}" for k, v in ACCESS_LOG_COLUMNS.items())
+    stream = spark.readStream.schema(schema).parquet(f"{FOLDER}/access_log.parquet")
+    counts = jobs.late_line_counts(stream, countries_df(spark))
+    plan = spark._jvm.PythonSQLUtils.explainString(counts._jdf.queryExecution(), "simple")
+    assert plan.count("substring_index(coalesce(value") == 2, plan  # host and time
