@@ -33,7 +33,7 @@ from hostlens.operators import parse as parse_ops
 from hostlens.plans import common
 from hostlens.operators.validation import with_line_problem
 from hostlens.sources import storage
-from hostlens.sources.deliveries import LINE_KEY, latest_per_line
+from hostlens.sources.deliveries import LINE_KEY, latest_per_line, latest_rows
 from hostlens.sources.tables import (
     ACCESS_LOG_COLUMNS,
     LOG_FILES_COLUMNS,
@@ -197,13 +197,13 @@ def _stored_rows(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _merged_rows(spark: SparkSession, target: str) -> DataFrame:
-    return latest_per_line(_stored_rows(spark, target))
+    return latest_rows(_stored_rows(spark, target))
 
 
 def read_requests(spark: SparkSession, target: str) -> DataFrame:
     """The request table: the latest delivery of each line over all merged
     batches."""
-    return request_rows(_merged_rows(spark, target))
+    return latest_rows(request_rows(_stored_rows(spark, target)))
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:

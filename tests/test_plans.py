@@ -139,3 +139,13 @@ def test_late_line_counts_parse_a_line_once(spark):
     counts = jobs.late_line_counts(stream, countries_df(spark))
     plan = spark._jvm.PythonSQLUtils.explainString(counts._jdf.queryExecution(), "simple")
     assert plan.count("substring_index(coalesce(value") == 2, plan  # host and time
+
+
+def test_merged_requests_are_picked_as_whole_rows(spark, tmp_path):
+    from hostlens.plans import ingest
+    from hostlens.sources.tables import load_tables
+
+    t = load_tables(spark, FOLDER)
+    ingest.merge_batch(t.access_log, t.log_files, 0, str(tmp_path))
+    plan = _plan(ingest.read_requests(spark, str(tmp_path)))
+    assert plan.count("partial_max_by(") == 1, plan
