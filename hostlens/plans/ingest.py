@@ -59,7 +59,7 @@ def staged_lines(access_log: DataFrame, log_files: DataFrame) -> DataFrame:
     rows = with_line_problem(access_log.select("file_id", "line_no", "received_at", "value")).withColumn(
         "bad_value", F.when(F.col("reason").isNotNull(), F.col("value"))
     )
-    latest = latest_per_line(parse_ops.parse_lines(rows))
+    latest = latest_rows(parse_ops.parse_lines(rows))
     files = log_files.select("file_id", "server", "file_name")
     return latest.join(files, "file_id", "left")
 

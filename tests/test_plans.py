@@ -149,3 +149,12 @@ def test_merged_requests_are_picked_as_whole_rows(spark, tmp_path):
     ingest.merge_batch(t.access_log, t.log_files, 0, str(tmp_path))
     plan = _plan(ingest.read_requests(spark, str(tmp_path)))
     assert plan.count("partial_max_by(") == 1, plan
+
+
+def test_loading_picks_the_latest_row_as_a_whole(spark):
+    from hostlens.plans import ingest
+    from hostlens.sources.tables import load_tables
+
+    t = load_tables(spark, FOLDER)
+    plan = _plan(ingest.staged_lines(t.access_log, t.log_files))
+    assert plan.count("partial_max_by(") == 1, plan
