@@ -64,9 +64,12 @@ def broken_pages(access_log: DataFrame) -> DataFrame:
     """Pages that answered "not found": how often, to how many hosts, and whether
     they have worked since.
 
-    ``still_broken`` is NULL if no failure has a readable time."""
+    ``still_broken`` is NULL if no failure has a readable time. Hosts count for failures
+    alone, so working requests carry none and come down to a row per page before they
+    are shuffled."""
+    failed_host = F.when(F.col("status") == NOT_FOUND, F.col("host")).alias("host")
     rows = parse_lines(access_log.select("file_id", "line_no", "received_at", "value")).select(
-        "file_id", "line_no", "received_at", "host", "status",
+        "file_id", "line_no", "received_at", failed_host, "status",
         page_of(F.col("request")).alias("page"), timeline.utc_seconds(F.col("ts_text")).alias("second"),
     )
     asked = latest_wanted(rows, (F.col("page") != "") & F.col("status").isin(NOT_FOUND, *WORKING))

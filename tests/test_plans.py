@@ -158,3 +158,12 @@ def test_loading_picks_the_latest_row_as_a_whole(spark):
     t = load_tables(spark, FOLDER)
     plan = _plan(ingest.staged_lines(t.access_log, t.log_files))
     assert plan.count("partial_max_by(") == 1, plan
+
+
+def test_broken_pages_carry_hosts_of_failures_alone(spark):
+    import re
+
+    from hostlens.plans import browsing
+
+    plan = _plan(browsing.broken_pages(spark, FOLDER))
+    assert re.search(r"CASE WHEN \(status#\d+ = 404\) THEN host#\d+ END", plan), plan
