@@ -36,7 +36,12 @@ MONTH_NUMBERS = "".join(f"{name}{number:02d}" for number, name in enumerate(MONT
 
 def clock_time(text: Column) -> Column:
     """A ``dd/Mon/yyyy:HH:mm:ss`` text as a wall-clock ``timestamp_ntz``; NULL
-    unless it has that shape and is a real date and time of day.
+    unless it has that shape and is a real date and time of day."""
+    return F.when(text.rlike("^" + TIME_PATTERN + r"\z"), calendar_time(text))
+
+
+def calendar_time(text: Column) -> Column:
+    """:func:`clock_time` of a text that is known to have the shape.
 
     The shape is fixed-width, so the parts are sliced by position and put in the
     order that a cast reads. The cast checks the calendar, once for each line.
@@ -45,7 +50,7 @@ def clock_time(text: Column) -> Column:
     month = F.substring(names, F.instr(names, F.substring(text, 4, 3)) + 3, F.lit(2))
     day, year, time = F.substring(text, 1, 2), F.substring(text, 8, 4), F.substring(text, 13, 8)
     written = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), time)
-    return F.when(text.rlike("^" + TIME_PATTERN + r"\z"), written.try_cast("timestamp_ntz"))
+    return written.try_cast("timestamp_ntz")
 
 
 def with_line_problem(df: DataFrame, value: str = "value", name: str = "reason") -> DataFrame:
@@ -63,7 +68,7 @@ def with_line_problem(df: DataFrame, value: str = "value", name: str = "reason")
         F.when(line.isNull(), "null")
         .when(line == F.lit(""), "empty")
         .when(time_text == F.lit(""), "malformed")
-        .when(clock_time(time_text).isNull(), "bad_time")
+        .when(calendar_time(time_text).isNull(), "bad_time")
     )
     return timed.withColumn(name, reason).drop("_time")
 

@@ -33,7 +33,7 @@ from hostlens.operators import parse as parse_ops
 from hostlens.plans import common
 from hostlens.operators.validation import with_line_problem
 from hostlens.sources import storage
-from hostlens.sources.deliveries import LINE_KEY, latest_per_line, latest_rows
+from hostlens.sources.deliveries import LINE_KEY, latest_rows
 from hostlens.sources.tables import (
     ACCESS_LOG_COLUMNS,
     LOG_FILES_COLUMNS,
@@ -217,7 +217,7 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     if not done:
         return quarantine_rows(spark.createDataFrame([], schema))
     rows = spark.read.schema(schema).parquet(_quarantine_path(target)).where(F.col("batch_id").isin(done)).drop("batch_id")
-    held = latest_per_line(rows)
+    held = latest_rows(rows)
     arrivals = _stored_rows(spark, target).select(*LINE_KEY, "received_at").join(held.select(*LINE_KEY), list(LINE_KEY), "left_semi")
     newest = arrivals.groupBy(*LINE_KEY).agg(F.max("received_at").alias("received_at"))
     return quarantine_rows(held.join(newest, [*LINE_KEY, "received_at"], "left_semi"))

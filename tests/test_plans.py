@@ -167,3 +167,8 @@ def test_broken_pages_carry_hosts_of_failures_alone(spark):
 
     plan = _plan(browsing.broken_pages(spark, FOLDER))
     assert re.search(r"CASE WHEN \(status#\d+ = 404\) THEN host#\d+ END", plan), plan
+
+
+def test_the_shape_of_a_strict_line_is_tested_once(spark):
+    plan = _plan(quality.find_malformed_lines(spark, FOLDER))
+    assert plan.count("regexp_extract(") == 1 and "RLIKE" not in plan, plan
